@@ -19,10 +19,14 @@ from ledgerlake.schema import CLEAN_COLUMNS, TRANSACTION_COLUMNS
 
 
 def first_arrivals(df: DataFrame, key: str = "transaction_id", arrival: str = "loaded_at") -> DataFrame:
-    """One row per ``key``: the row with the earliest ``arrival`` (any one of exact ties)."""
-    others = [c for c in df.columns if c != key]
-    picked = df.groupBy(key).agg(F.min_by(F.struct(*others), F.col(arrival)).alias("_row"))
-    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in others])
+    """One row per ``key``: the row with the earliest ``arrival``.
+
+    Rows tying on ``arrival`` are ordered by their remaining columns in table
+    order (nulls first), so reruns always keep the same row.
+    """
+    rest = [c for c in df.columns if c not in (key, arrival)]
+    picked = df.groupBy(key).agg(F.min(F.struct(arrival, *rest)).alias("_row"))
+    return picked.select(key, *[F.col(f"_row.{c}").alias(c) for c in df.columns if c != key])
 
 
 def normalize(df: DataFrame) -> DataFrame:
