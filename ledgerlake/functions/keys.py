@@ -69,3 +69,8 @@ def date_form(c="transaction_date") -> Column:
     for name, pattern, fmt in DATE_FORMS:
         expr = expr.when(text.rlike(pattern) & _try_date(text, fmt).isNotNull(), F.lit(name))
     return expr.otherwise(F.lit("other"))
+
+
+def micros_between(start, end) -> Column:
+    """Microseconds from ``start`` to ``end`` (wall-clock timestamps, no time-zone shifts)."""
+    return F.timestamp_diff("MICROSECOND", _col(start), _col(end))

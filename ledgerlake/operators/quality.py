@@ -11,7 +11,15 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerlake.functions.keys import customer_key, date_form, iso_date, label_key, product_key, sale_date
+from ledgerlake.functions.keys import (
+    customer_key,
+    date_form,
+    iso_date,
+    label_key,
+    micros_between,
+    product_key,
+    sale_date,
+)
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -152,8 +160,7 @@ DELAY_BUCKETS = [
 
 def late_arrivals(transactions: DataFrame) -> DataFrame:
     """Rows and largest delay per sale month and landing-delay bucket, for sizing watermarks."""
-    micros = F.unix_micros(F.col("loaded_at").cast("timestamp")) - F.unix_micros(F.col("sold_at").cast("timestamp"))
-    delay = micros.alias("_us")
+    delay = micros_between("sold_at", "loaded_at").alias("_us")
     bucket = F.when(F.col("_us") < 0, F.lit("negative"))
     for name, lo, hi in DELAY_BUCKETS:
         cond = F.col("_us") >= lo * 1_000_000
