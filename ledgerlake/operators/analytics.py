@@ -72,7 +72,8 @@ def region_category_rollup(clean: DataFrame) -> DataFrame:
 def category_revenue_share(clean: DataFrame) -> DataFrame:
     """Net revenue per category and its share of all revenue (the total is a scalar subquery)."""
     per = clean.groupBy("category").agg(F.sum(as_cents("total_amount")).alias("_rev"))
-    total = clean.agg(F.sum(as_cents("total_amount"))).scalar()
+    # The total comes from the per-category table, so the subquery reuses its exchange.
+    total = per.agg(F.sum("_rev")).scalar()
     return per.select(
         "category",
         F.col("_rev").cast("double").alias("revenue"),
