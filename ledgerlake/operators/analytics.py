@@ -194,19 +194,25 @@ def _customer_months(clean: DataFrame) -> DataFrame:
 
 
 def cohort_retention(clean: DataFrame) -> DataFrame:
-    """Monthly retention of customer cohorts grouped by the month of first purchase."""
+    """Monthly retention of customer cohorts grouped by the month of first purchase.
+
+    Every customer buys in their first month, so a cohort's size is its count at
+    months_since 0; a window over the small (cohort, month) table carries it to
+    the cohort's other rows without a second pass over the sales.
+    """
     cm = _customer_months(clean).withColumn(
         "months_since", F.months_between("month", "first_month").cast("int")
     )
-    sizes = cm.where(F.col("months_since") == 0).groupBy(F.col("first_month").alias("cohort_month")).agg(
-        F.count(F.lit(1)).alias("cohort_size")
-    )
     active = cm.groupBy(F.col("first_month").alias("cohort_month"), "months_since").agg(
         F.count(F.lit(1)).alias("active_customers")
     )
-    return active.join(sizes, "cohort_month").select(
-        "cohort_month", "months_since", "cohort_size", "active_customers",
-        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    size = F.max(F.when(F.col("months_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return active.select(
+        "cohort_month", "months_since", size.alias("cohort_size"), "active_customers",
+    ).withColumn("retention", F.col("active_customers") / F.col("cohort_size")).select(
+        "cohort_month", "months_since", "cohort_size", "active_customers", "retention"
     )
 
 
