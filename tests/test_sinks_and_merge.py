@@ -114,3 +114,28 @@ def test_history_versions(spark):
     assert [r["op"] for r in rows] == ["L", "U", "D"]
     assert rows[0]["valid_to"] == rows[1]["valid_from"]
     assert [r["is_current"] for r in rows] == [False, False, False]
+
+
+def test_rebuilding_one_day_twice_changes_nothing_else(spark, tmp_dir):
+    import datetime as dt
+
+    def sale(tid, day, loaded_day, amount):
+        return (tid, "C1", "p", "Toys", 1, amount, amount, None, "Metro",
+                dt.datetime(2025, 6, day, 12), dt.datetime(2025, 6, loaded_day, 13))
+
+    schema = CLEAN + ", loaded_at timestamp_ntz"
+    # Made-up sales: a late row for the 15th and a late row for the 14th.
+    rows = spark.createDataFrame(
+        [sale(1, 14, 14, 10.0), sale(2, 15, 15, 20.0), sale(3, 15, 17, 5.0), sale(4, 14, 18, 7.0)], schema
+    )
+    path = merge_jobs.build_daily_table(rows.where(F.col("loaded_at") < F.lit("2025-06-16").cast("timestamp_ntz")),
+                                        f"{tmp_dir}/daily")
+    merge_jobs.rebuild_day(rows, path, "2025-06-15")
+    once = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    merge_jobs.rebuild_day(rows, path, "2025-06-15")
+    twice = sorted(tuple(r) for r in spark.read.parquet(path).collect())
+    assert once == twice
+    by_day = {r[-1].day: r for r in once}
+    # Columns read back: category, transaction_count, total_sales, then the sale_date partition.
+    assert by_day[15][1:3] == (2, 25.0)
+    assert by_day[14][1:3] == (1, 10.0)
