@@ -226,3 +226,38 @@ UNPIVOT (SELECT count(*) FILTER (WHERE transaction_id IS NULL) AS transaction_id
          FROM transactions)
 ON COLUMNS(*) INTO NAME column_name VALUE null_count
 """
+
+
+def _spark_type_name(column: str) -> str:
+    """DuckDB expression naming ``column``'s type in Spark's simple form."""
+    return (
+        f"CASE typeof(any_value({column})) WHEN 'BIGINT' THEN 'bigint' WHEN 'INTEGER' THEN 'int' "
+        f"WHEN 'DOUBLE' THEN 'double' WHEN 'VARCHAR' THEN 'string' WHEN 'DATE' THEN 'date' "
+        f"WHEN 'TIMESTAMP' THEN 'timestamp_ntz' ELSE lower(typeof(any_value({column}))) END"
+    )
+
+
+TABLE_CONTRACT_SQL = f"""
+WITH t AS (
+  SELECT count(*) AS n,
+         count(*) FILTER (WHERE transaction_date IS NOT NULL
+                          AND (NOT regexp_full_match(transaction_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                               OR try_strptime(transaction_date, '%Y-%m-%d') IS NULL)) AS bad_dates,
+         {_spark_type_name("transaction_id")} AS t_id, {_spark_type_name("customer_id")} AS t_cust,
+         {_spark_type_name("product_name")} AS t_prod, {_spark_type_name("category")} AS t_cat,
+         {_spark_type_name("quantity")} AS t_qty, {_spark_type_name("unit_price")} AS t_price,
+         {_spark_type_name("transaction_date")} AS t_date, {_spark_type_name("region")} AS t_region
+  FROM transactions)
+SELECT column_name, expected_type, actual_type, n AS row_count, uncastable_count,
+       actual_type IS NOT NULL AND uncastable_count = 0 AS ok
+FROM (
+  SELECT 'transaction_id' AS column_name, 'bigint' AS expected_type, t_id AS actual_type, n, 0 AS uncastable_count FROM t
+  UNION ALL SELECT 'customer_id', 'string', t_cust, n, 0 FROM t
+  UNION ALL SELECT 'product_name', 'string', t_prod, n, 0 FROM t
+  UNION ALL SELECT 'category', 'string', t_cat, n, 0 FROM t
+  UNION ALL SELECT 'quantity', 'int', t_qty, n, 0 FROM t
+  UNION ALL SELECT 'unit_price', 'double', t_price, n, 0 FROM t
+  UNION ALL SELECT 'transaction_date', 'date', t_date, n, bad_dates FROM t
+  UNION ALL SELECT 'region', 'string', t_region, n, 0 FROM t
+  UNION ALL SELECT 'store_id', 'string', NULL, n, NULL FROM t)
+"""
