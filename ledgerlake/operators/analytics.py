@@ -15,6 +15,7 @@ from ledgerlake.operators.transforms import order_desc
 from ledgerlake.operators.windows import count_strictly_before, running_totals, top_per_group
 from ledgerlake.operators.ranking import with_position
 from ledgerlake.schema import GUEST_CUSTOMER
+from ledgerlake.storage import stable
 
 
 def revenue() -> F.Column:
@@ -247,6 +248,9 @@ def customer_rfm(clean: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
         F.count(F.lit(1)).alias("frequency"),
         F.sum(as_cents("total_amount")).alias("_money"),
     )
+    # Each score below is its own job; they all start from this one stored table
+    # rather than recomputing it (and the deduplication under it) from the sales.
+    per = stable(per)
     n = per.agg(F.count(F.lit(1))).scalar()
     scored = (
         per.transform(lambda d: count_strictly_before(d, "recency_days", True, "_sr"))
@@ -265,7 +269,7 @@ def customer_rfm(clean: DataFrame, as_of: str = "2025-12-31") -> DataFrame:
 
 def revenue_concentration(clean: DataFrame) -> DataFrame:
     """Each customer decile's share of total customer revenue (decile 1 = top spenders)."""
-    per = shoppers_only(clean).groupBy("customer_id").agg(F.sum(as_cents("total_amount")).alias("_rev"))
+    per = stable(shoppers_only(clean).groupBy("customer_id").agg(F.sum(as_cents("total_amount")).alias("_rev")))
     placed = with_position(per, [F.col("_rev").desc_nulls_last(), F.col("customer_id").asc()], "_i")
     n = per.agg(F.count(F.lit(1))).scalar()
     total = F.nullif(per.agg(F.sum("_rev")).scalar().cast("double"), F.lit(0.0))
