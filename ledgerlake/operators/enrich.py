@@ -7,6 +7,8 @@ hot customer keys (the guest account above all) salted across many tasks.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,14 +73,18 @@ def price_anomalies(clean: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
-def shopper_enrichment(clean: DataFrame, shoppers: DataFrame, salts: int = 32) -> DataFrame:
+def shopper_enrichment(
+    clean: DataFrame, shoppers: DataFrame, salts: int = 32, hot: Sequence[str] | None = None
+) -> DataFrame:
     """Each clean sale with its shopper's segment, home region, signup date and account age.
 
     Sales without a matching shopper (or without an id) keep null profile fields.
+    ``hot`` names the customer ids to salt; by default they are estimated from a
+    sample of ``clean``.
     """
     profiles = shopper_profiles(shoppers).select("customer_id", "segment", "home_region", "signup_date")
     rows = clean.select("transaction_id", "customer_id", "total_amount", "sold_at")
-    joined = skew_join(rows, profiles, "customer_id", "left", salts=salts, salt_of="transaction_id")
+    joined = skew_join(rows, profiles, "customer_id", "left", hot=hot, salts=salts, salt_of="transaction_id")
     return joined.select(
         "transaction_id",
         "customer_id",

@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.operators import analytics, approx, enrich, quality
+from ledgerlake.functions.keys import customer_key
 from ledgerlake.operators.clean import clean_sales
+from ledgerlake.operators.joins import hot_keys
 from ledgerlake.plans.tables import products, shoppers, transactions
 from ledgerlake.schema import CLEAN_COLUMNS, GUEST_CUSTOMER
 from ledgerlake.storage import scratch_path
@@ -100,7 +102,14 @@ def catalog_enrichment_job(spark, folder):
 
 
 def shopper_enrichment_job(spark, folder):
-    return enrich.shopper_enrichment(clean(spark, folder), shoppers(spark, folder))
+    """Clean sales with shopper profiles; hot customer ids are found on a sample of the raw feed.
+
+    Sampling the landed rows (a scan, no shuffle) finds the same hot keys as
+    sampling the clean table, without computing the deduplication twice.
+    """
+    raw_keys = transactions(spark, folder).select(customer_key("customer_id").alias("customer_id"))
+    hot = hot_keys(raw_keys, "customer_id")
+    return enrich.shopper_enrichment(clean(spark, folder), shoppers(spark, folder), hot=hot)
 
 
 def price_anomalies_job(spark, folder):
