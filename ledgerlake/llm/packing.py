@@ -22,8 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import slices
-from ledgerlake.llm.tokens import WordEncoder
+from ledgerlake.llm.text import STEP, slices
+from ledgerlake.llm.tokens import encoder
 from ledgerlake.storage import scratch_path, stable
 
 PIECES = (
@@ -35,10 +35,10 @@ def tokenise(docs: DataFrame, vocabulary: str, end_id: int, id_col: str, text: s
     """(id, source, tokens, ids): token ids as little-endian unsigned 32-bit integers."""
 
     def encode(batches):
-        encoder = WordEncoder(vocabulary)
+        encode_text = encoder(vocabulary).encode
         end = np.array([end_id], "<u4").tobytes()
-        for batch in slices(batches, "text"):
-            ids = [x + end for x in encoder.encode(batch.column("text").to_pylist())]
+        for batch in slices(batches, "text", STEP):
+            ids = [encode_text(x.as_py()) + end for x in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("source"), pa.array([len(x) // 4 for x in ids], pa.int64()),
                  pa.array(ids, pa.binary())],

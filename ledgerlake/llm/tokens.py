@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import re
+import struct
 
 import numpy as np
 
@@ -12,7 +14,9 @@ import numpy as np
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: A word of Latin letters, perhaps followed by full stops and commas: two tokens of the split rule.
 PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,]*)")
-#: Distinct words remembered per task before starting afresh.
+#: A full stop or comma that continues a run of marks, which is one token.
+MARK_RUN = re.compile(r"[^\w\s][.,]")
+#: Distinct words remembered per process before starting afresh.
 REMEMBERED = 400_000
 
 
@@ -22,6 +26,14 @@ def read_vocabulary(path: str | None = None, name: str = "word_bpe_49k.json") ->
         return f.read()
 
 
+def is_latin(text: str) -> bool:
+    """Whether all characters are in Latin-1, where lower case needs no context."""
+    try:
+        return text.isascii() or bool(text.encode("latin-1"))
+    except UnicodeEncodeError:
+        return False
+
+
 def byte_letters() -> dict[int, str]:
     """The printable letter that byte-level BPE writes for each byte."""
     shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
@@ -29,6 +41,33 @@ def byte_letters() -> dict[int, str]:
     return {b: chr(b) for b in shown} | {b: chr(256 + i) for i, b in enumerate(hidden)}
 
 
+class Known(dict):
+    """Ids of words, worked out when a word is first asked for."""
+
+    def __init__(self, tokenizer):
+        super().__init__({"": b""})
+        self.tokenizer, self.letters = tokenizer, byte_letters()
+
+    def _part(self, part: str) -> bytes:
+        if not part.isascii():
+            part = "".join(map(self.letters.__getitem__, part.encode()))
+        found = [t.id for t in self.tokenizer.model.tokenize(part)]
+        return struct.pack(f"<{len(found)}I", *found)
+
+    def __missing__(self, word: str) -> bytes:
+        if plain := PLAIN.fullmatch(word):
+            core, marks = plain.groups()
+            core = core.lower()
+            ids = self[core] if marks or core != word else self._part(core)
+            if marks:
+                ids += self.get(marks) or self.setdefault(marks, self._part(marks))
+        else:
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            ids = struct.pack(f"<{len(found)}I", *found)
+        self[word] = ids
+        return ids
+
+
 class WordEncoder:
     """Encodes as the tokenizer itself does, faster on texts that repeat words.
 
@@ -43,38 +82,23 @@ class WordEncoder:
         spec = json.loads(vocabulary)
         steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers") or [{}]
         self.by_word = (steps[0].get("pattern") or {}).get("Regex") == SPLIT
-        self.letters = byte_letters()
-        self.known: dict[str, bytes] = {"": b""}
+        self.known = Known(self.tokenizer)
 
-    def _part(self, part: str) -> bytes:
-        found = self.tokenizer.model.tokenize("".join(map(self.letters.__getitem__, part.encode())))
-        return np.array([t.id for t in found], "<u4").tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        other = []
-        for word in words:
-            if plain := PLAIN.fullmatch(word):
-                core, marks = plain.groups()
-                core = core.lower()
-                known = self.known.get(core)
-                if known is None:
-                    known = self.known[core] = self._part(core)
-                if marks:
-                    known += self.known.get(marks) or self.known.setdefault(marks, self._part(marks))
-                self.known[word] = known
-            else:
-                other.append(word)
-        for word, found in zip(other, self.tokenizer.encode_batch_fast(other, add_special_tokens=False)):
-            self.known[word] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[str | None]) -> list[bytes]:
-        """Token ids of each text as little-endian unsigned 32-bit integers."""
-        texts = [t or "" for t in texts]
+    def encode(self, text: str | None) -> bytes:
+        """Token ids of the text as little-endian unsigned 32-bit integers."""
         if not self.by_word:
-            found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            return [np.array(x.ids, "<u4").tobytes() for x in found]
+            return np.array(self.tokenizer.encode(text or "", add_special_tokens=False).ids, "<u4").tobytes()
         if len(self.known) > REMEMBERED:
-            self.known = {"": b""}
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        self._learn(set().union(*split) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+            self.known = Known(self.tokenizer)
+        text = (text or "").replace("\n", " ")
+        if is_latin(text):  # folding case and parting marks from words first leaves fewer distinct words
+            text = text.lower()
+            if not MARK_RUN.search(text):
+                text = text.replace(", ", " , ").replace(". ", " . ")
+        return b"".join(map(self.known.__getitem__, text.split(" ")))
+
+
+@functools.cache
+def encoder(vocabulary: str) -> WordEncoder:
+    """The process's encoder for a vocabulary, which keeps its words from task to task."""
+    return WordEncoder(vocabulary)
