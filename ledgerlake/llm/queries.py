@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.exact_dedup import duplicate_groups
+from ledgerlake.llm.language_id import identify, learn
 from ledgerlake.llm.packing import pack
 from ledgerlake.llm.sharding import shard_by_bytes
 from ledgerlake.llm.tokens import read_vocabulary
 from ledgerlake.llm.topk_search import top_k_inner_product
+from ledgerlake.llm.toxicity import learn_chain, predict_chain
+from ledgerlake.llm.unigram_pieces import decode_pieces, encode_pieces
 
 #: Id that ends each packed document.
 END_ID = 1
@@ -62,3 +67,41 @@ def even_shards(spark: SparkSession, folder: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def remainder(divisor: int) -> Column:
+    """The CRC-32 of the id's digits modulo ``divisor``, by which documents are held out."""
+    return F.crc32(F.col("doc_id").cast("string")) % divisor
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's language, learned from labelled documents that are not held out."""
+    docs = documents(spark, folder)
+    found = identify(docs, learn(docs.filter(remainder(4) != 2)))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        (F.crc32(F.col("id").cast("string")) % 4 == 2).alias("held_out"),
+        F.col("lang").alias("lang_pred"),
+        "score",
+    )
+
+
+def piece_ids(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as pieces of the public 32k vocabulary, and whether decoding gave its text back."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    rows = documents(spark, folder).select("doc_id", "text", encode_pieces(F.col("text"), path).alias("pieces"))
+    rows = rows.withColumn("decoded", decode_pieces(F.col("pieces"), path))
+    return rows.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), F.col("decoded").eqNullSafe(F.col("text")).alias("restored"))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's probabilities of being well written and of being toxic, the second given the first."""
+    docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
+    names = ["quality", "toxic"]
+    found = predict_chain(docs, learn_chain(docs, labels, names), names)
+    return found.select(
+        F.col("id").alias("doc_id"),
+        F.col("quality").alias("p_quality"),
+        F.col("toxic").alias("p_toxic"),
+        (F.col("toxic") >= 0.5).alias("toxic"),
+    )

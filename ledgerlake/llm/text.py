@@ -64,9 +64,9 @@ def slices(batches, column: str, limit: int = 4 * STEP) -> Iterator[pa.RecordBat
             first = last
 
 
-def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_block(data: np.ndarray, breaks: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """(start, hash) of each word of ``data``; no word continues across ``breaks``."""
-    inside = ~IS_SPACE[data]
+    inside = ~gap[data]
     fresh = np.ones(len(data) + 1, bool)
     fresh[1:-1] = ~inside[:-1]
     fresh[breaks] = True
@@ -80,17 +80,20 @@ def _hash_block(data: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.nd
     return starts, mix((total[ends + 1] - total[starts]) * down[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """(hash of every word in order, index of each row's first word and the end)."""
+def words(column: pa.Array, gap: np.ndarray = IS_SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(hash of every word in order, index of each row's first word and the end).
+
+    ``gap`` tells for each byte value whether it separates words.
+    """
     data, ends = utf8(column)
     starts, hashes, at = [], [], 0
     while at < len(data):
         stop = min(len(data), at + STEP)
-        while stop < len(data) and not IS_SPACE[data[stop]]:  # a word is never cut
-            space = np.flatnonzero(IS_SPACE[data[stop : stop + STEP]])
+        while stop < len(data) and not gap[data[stop]]:  # a word is never cut
+            space = np.flatnonzero(gap[data[stop : stop + STEP]])
             stop = stop + int(space[0]) if len(space) else min(len(data), stop + STEP)
         inner = ends[np.searchsorted(ends, at) : np.searchsorted(ends, stop)] - at
-        s, h = _hash_block(data[at:stop], inner)
+        s, h = _hash_block(data[at:stop], inner, gap)
         starts.append(s + at)
         hashes.append(h)
         at = stop
