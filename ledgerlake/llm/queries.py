@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.exact_dedup import duplicate_groups
 from ledgerlake.llm.language_id import identify, learn
 from ledgerlake.llm.packing import pack
+from ledgerlake.llm.personal_data import KINDS, find_personal_data, learn_potentials
 from ledgerlake.llm.sharding import shard_by_bytes
 from ledgerlake.llm.tokens import read_vocabulary
 from ledgerlake.llm.topk_search import top_k_inner_product
@@ -105,3 +106,17 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.col("toxic").alias("p_toxic"),
         (F.col("toxic") >= 0.5).alias("toxic"),
     )
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and IP addresses, card numbers and phone numbers."""
+    docs = documents(spark, folder)
+    found = find_personal_data(docs, learn_potentials(docs))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select(
+        F.col("id").alias("doc_id"),
+        *[count(kind) for kind in KINDS],
+        F.sha2(listed("base"), 256).alias("base_sha256"),
+        listed("spans").alias("spans"),
+    )
