@@ -12,11 +12,9 @@ nothing could be learned. Ties go to the first language in alphabetical order.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.text import FOLD, STEP, slices, utf8
@@ -139,40 +137,37 @@ def learn(labelled: DataFrame, id_col: str = "doc_id", text: str = "text", lang:
     return ContextTrees([r.lang for r in found], seen) if found else None
 
 
-def identify(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
-    """(id, lang, score) of every row; the score is the language's share of probability."""
-    rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"),
-                       F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False)).alias("letters"))
+def language_of(text: Column, trees: ContextTrees | None) -> Column:
+    """Column of (lang, score) for ``text``; the score is the language's share of probability."""
+    nothing = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
     if trees is None:
-        return rows.select("id", F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
+        return nothing
+    shared = SparkSession.getActiveSession().sparkContext.broadcast(trees)
 
     def code_lengths(column: pa.Array) -> np.ndarray:
         found, ends = grams(column)
-        total = np.zeros((len(found) // STEP + 1, len(shared.value.languages)))
-        sums = np.zeros((len(column), total.shape[1]))
+        sums = np.zeros((len(column), len(shared.value.languages)))
+        row = np.repeat(np.arange(len(column)), np.diff(ends))
         for at in range(0, len(found), STEP):  # a long text is coded in steps
             bits = shared.value.lengths(found[at : at + STEP]).astype(np.float64)
-            first = np.searchsorted(ends, at, "right") - 1
-            last = np.searchsorted(ends, at + len(bits), "left")
-            edges = np.clip(ends[first:last] - at, 0, len(bits) - 1)
-            part = np.add.reduceat(bits, edges)
-            part[np.diff(np.append(np.clip(ends[first:last] - at, 0, None), len(bits))) == 0] = 0
-            sums[first:last] += part
+            rows, first = np.unique(row[at : at + STEP], return_index=True)
+            sums[rows] += np.add.reduceat(bits, first)
         return sums
 
-    def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = np.array([*shared.value.languages, UNKNOWN], object)
-        for batch in slices(batches, "text", STEP):
+    @F.arrow_udf("struct<lang:string,score:double>")
+    def predict(column: pa.Array) -> pa.Array:
+        names = np.array(shared.value.languages, object)
+        langs, scores = [], []
+        for batch in slices([pa.record_batch([column], ["text"])], "text", STEP):
             bits = code_lengths(batch.column("text"))
-            best = bits.argmin(1)
-            share = 1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)
-            letters = batch.column("letters").to_numpy(zero_copy_only=False)
-            lang = names[np.where(letters, best, len(names) - 1)]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(lang, pa.string()), pa.array(np.where(letters, share, 0.0))],
-                ["id", "lang", "score"],
-            )
-
-    kind = dict(rows.dtypes)["id"]
-    return rows.mapInArrow(predict, f"id {kind}, lang string, score double")
+            langs += names[bits.argmin(1)].tolist()
+            scores += (1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)).tolist()
+        return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
+
+    return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(nothing)
+
+
+def identify(docs: DataFrame, trees: ContextTrees | None, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+    """(id, lang, score) of every row."""
+    found = docs.select(F.col(id_col).alias("id"), language_of(F.col(text), trees).alias("found"))
+    return found.select("id", "found.lang", "found.score")

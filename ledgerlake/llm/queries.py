@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.exact_dedup import duplicate_groups
+from ledgerlake.llm.jaccard_join import near_duplicates
 from ledgerlake.llm.language_id import identify, learn
 from ledgerlake.llm.packing import pack
 from ledgerlake.llm.personal_data import KINDS, find_personal_data, learn_potentials
@@ -120,3 +121,10 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(listed("base"), 256).alias("base_sha256"),
         listed("spans").alias("spans"),
     )
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents share at least 85 % of their four-word shingles, directly or through others."""
+    return near_duplicates(documents(spark, folder), size=4, percent=85).select(
+        F.col("id").alias("doc_id"), F.col("shingles").alias("n_shingles"), F.col("component").alias("component_id")
+    )
