@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.exact_dedup import duplicate_groups
+from ledgerlake.llm.interpolated_lm import score_texts
 from ledgerlake.llm.jaccard_join import near_duplicates
 from ledgerlake.llm.language_id import identify, learn
 from ledgerlake.llm.packing import pack
@@ -128,3 +129,16 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicates(documents(spark, folder), size=4, percent=85).select(
         F.col("id").alias("doc_id"), F.col("shingles").alias("n_shingles"), F.col("component").alias("component_id")
     )
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability in a model of the documents that are not held out."""
+    return score_texts(documents(spark, folder), remainder(5) != 1).select(
+        F.col("id").alias("doc_id"),
+        (F.crc32(F.col("id").cast("string")) % 5 == 1).alias("held_out"),
+        F.col("tokens").alias("n_tokens"),
+        F.col("known").alias("n_known"),
+        "train_tokens",
+        "base_score",
+        "score",
+    )
