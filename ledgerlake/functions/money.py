@@ -15,11 +15,11 @@ from pyspark.sql import functions as F
 
 # Quantity as an exact integer decimal; int always fits.
 _QTY = "decimal(10,0)"
-# Prices up to 10^17 with ten decimal places. The product of the two types is
-# decimal(38,10), so the multiplication loses nothing.
-_PRICE = "decimal(27,10)"
-# A rounded amount in cents; sums of it widen to decimal(30,2).
-_CENTS = "decimal(20,2)"
+# Prices below a bound, with room for all 17 digits that a double's text can have. The
+# product of each type and the quantity's has 38 digits, so the multiplication loses nothing.
+_PRICES = [(1.0, "decimal(27,27)"), (1e10, "decimal(27,17)"), (1e21, "decimal(27,6)"), (1e27, "decimal(27,0)")]
+# A rounded amount in cents; sums of it widen to decimal(38,2).
+_CENTS = "decimal(28,2)"
 
 
 def _col(c) -> Column:
@@ -33,12 +33,30 @@ def line_total(quantity="quantity", price="unit_price") -> Column:
     ``try_cast`` keeps a bad value from failing the query under ANSI mode.
     """
     q = _col(quantity).try_cast(_QTY)
-    p = _col(price).try_cast(_PRICE)
-    return F.round(q * p, 2).cast("double")
+    size = F.abs(_col(price).try_cast("double"))
+    total = None
+    for bound, kind in _PRICES:
+        exact = F.round(q * _col(price).try_cast(kind), 2).cast("double")
+        total = F.when(size < bound, exact) if total is None else total.when(size < bound, exact)
+    return total.when(size < float("inf"), q.cast("double") * _col(price).try_cast("double"))
+
+
+def fractional_total(quantity, price) -> Column:
+    """As ``line_total`` for quantities that may have decimals (up to six of them)."""
+    q = _col(quantity).try_cast("decimal(18,6)")
+    part = F.round(q * _col(price).try_cast("decimal(19,6)"), 2).cast("double")
+    return F.when(q == F.floor(q), line_total(quantity, price)).otherwise(part)
+
+
+def finer_than_cent(price) -> Column:
+    """Whether the price's shortest decimal text has more than two decimals."""
+    size = F.abs(_col(price))
+    finer = [p != F.round(p, 2) for p in (_col(price).try_cast(kind) for _, kind in _PRICES[:2])]
+    return F.when(size < 1, finer[0]).when(size < 1e10, finer[1]).otherwise(_col(price).try_cast("decimal(27,6)") != F.round(_col(price).try_cast("decimal(27,6)"), 2))
 
 
 def as_cents(amount) -> Column:
-    """An amount as an exact ``decimal(20,2)``; null for NaN, infinity or overflow."""
+    """An amount as an exact ``decimal(28,2)``; null for NaN, infinity or overflow."""
     return _col(amount).try_cast(_CENTS)
 
 

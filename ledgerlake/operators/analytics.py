@@ -303,7 +303,7 @@ def product_refund_rate(clean: DataFrame) -> DataFrame:
         .groupBy("product_name")
         .agg(
             F.coalesce(F.sum(F.when(q > 0, q)), F.lit(0)).cast("long").alias("units_sold"),
-            F.coalesce(F.sum(F.when(q < 0, -q)), F.lit(0)).cast("long").alias("units_refunded"),
+            F.coalesce(F.sum(F.when(q < 0, -q.cast("long"))), F.lit(0)).cast("long").alias("units_refunded"),
         )
     )
     return per.withColumn(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import customer_key, product_key
+from ledgerlake.functions.money import finer_than_cent
 from ledgerlake.operators.joins import broadcast_if_small, skew_join
 from ledgerlake.schema import GUEST_CUSTOMER
 
@@ -61,10 +62,9 @@ def price_anomalies(clean: DataFrame, products: DataFrame) -> DataFrame:
         broadcast_if_small(catalog(products).select("product_name", "list_price")), "product_name", "left"
     )
     price, lp = F.col("unit_price"), F.col("list_price")
-    exact = price.try_cast("decimal(27,10)")
     reason = (
         F.when(price < 0, "negative")
-        .when(exact != F.round(exact, 2), "sub_cent")
+        .when(finer_than_cent(price), "sub_cent")
         .when(lp.isNotNull() & (price > lp * 1.5), "above_list")
         .when(lp.isNotNull() & (price < lp * 0.5), "below_list")
     )

@@ -123,7 +123,7 @@ def key_variants(transactions: DataFrame) -> DataFrame:
         F.explode(
             F.array(
                 *[
-                    F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), fn(c).alias("normalized"))
+                    F.struct(F.lit(c).alias("column_name"), F.col(c).alias("raw_value"), F.coalesce(fn(c), F.lit("")).alias("normalized"))
                     for c, fn in forms.items()
                 ]
             )

@@ -16,7 +16,7 @@ from ledgerlake.operators.clean import clean_sales
 from ledgerlake.operators.joins import hot_keys
 from ledgerlake.plans.tables import products, shoppers, transactions
 from ledgerlake.schema import CLEAN_COLUMNS, GUEST_CUSTOMER
-from ledgerlake.storage import scratch_path
+from ledgerlake.storage import rebalanced, scratch_path
 
 
 def clean(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +26,7 @@ def clean(spark: SparkSession, folder: str) -> DataFrame:
 def write_clean_table(clean_df: DataFrame, path: str) -> str:
     """Write the clean table as Parquet partitioned by the UTC sale date; a rerun replaces it."""
     (
-        clean_df.withColumn("sale_date", F.to_date("sold_at"))
-        .repartition("sale_date")
+        rebalanced(clean_df.withColumn("sale_date", F.to_date("sold_at")), "sale_date")
         .write.mode("overwrite")
         .partitionBy("sale_date")
         .parquet(path)

@@ -11,6 +11,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -43,6 +44,11 @@ def stable(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """``df`` dealt out by ``column`` for a partitioned write; a value with many rows gets several tasks."""
+    return df.hint("rebalance", F.col(column))
+
+
 def hadoop_fs(spark: SparkSession, path: str):
     """(FileSystem, Path) for ``path`` from the session's Hadoop configuration."""
     jvm = spark.sparkContext._jvm
