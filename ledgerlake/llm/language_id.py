@@ -23,6 +23,8 @@ ORDER = 4
 #: Labelled documents that each language's tree is learned from, at most.
 DOCUMENTS_PER_LANGUAGE = 500
 UNKNOWN = "und"
+#: Bytes of text coded at a time.
+PART = STEP // 4
 
 
 def grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -148,9 +150,9 @@ def language_of(text: Column, trees: ContextTrees | None) -> Column:
         found, ends = grams(column)
         sums = np.zeros((len(column), len(shared.value.languages)))
         row = np.repeat(np.arange(len(column)), np.diff(ends))
-        for at in range(0, len(found), STEP):  # a long text is coded in steps
-            bits = shared.value.lengths(found[at : at + STEP]).astype(np.float64)
-            rows, first = np.unique(row[at : at + STEP], return_index=True)
+        for at in range(0, len(found), PART):  # a long text is coded in parts
+            bits = shared.value.lengths(found[at : at + PART]).astype(np.float64)
+            rows, first = np.unique(row[at : at + PART], return_index=True)
             sums[rows] += np.add.reduceat(bits, first)
         return sums
 
@@ -158,12 +160,13 @@ def language_of(text: Column, trees: ContextTrees | None) -> Column:
     def predict(column: pa.Array) -> pa.Array:
         names = np.array(shared.value.languages, object)
         langs, scores = [], []
-        for batch in slices([pa.record_batch([column], ["text"])], "text", STEP):
+        for batch in slices([pa.record_batch([column], ["text"])], "text", PART):
             bits = code_lengths(batch.column("text"))
             langs += names[bits.argmin(1)].tolist()
             scores += (1 / np.exp2(np.maximum(bits.min(1, keepdims=True) - bits, -1000)).sum(1)).tolist()
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(scores, pa.float64())], ["lang", "score"])
 
+    predict = predict.asNondeterministic()  # else a filter on the result works it out a second time
     return F.when(F.coalesce(text.rlike(r"\p{L}"), F.lit(False)), predict(text)).otherwise(nothing)
 
 

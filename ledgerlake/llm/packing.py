@@ -133,6 +133,7 @@ def pack(
     states = stable(states)
 
     def fill(documents: pa.Table, state: pa.Table) -> pa.Table:
+        encoder.cache_clear()  # all texts are encoded; the remembered words only take memory now
         documents = documents.combine_chunks()
         tokens = documents.column("tokens").to_numpy()
         queues: dict = {}

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 MARKER = "▁"
 #: Distinct words whose pieces a process remembers before starting afresh.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 
 
 def read_pieces(path: str) -> tuple[list[bytes], list[float], list[int]]:
