@@ -11,12 +11,13 @@ from __future__ import annotations
 import functools
 import math
 import re
-import struct
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.text import STEP, slices
+
 MARKER = "▁"
 #: Distinct words whose pieces a process remembers before starting afresh.
 REMEMBERED = 150_000
@@ -92,6 +93,7 @@ class PieceCodec:
         whole = any(b" " in p.lstrip(b" ") or b"\n" in p for p in self.pieces)
         self.words = re.compile(r"(?s).+" if whole else r"\n| *[^ \n]+| +")
         self.known: dict[str, bytes] = {}
+        self.tables = tuple(map(np.array, (self.trie.base, self.trie.check, self.trie.value, self.scores)))
 
     def best(self, text: bytes) -> list[int]:
         """Ids of the pieces with the highest total score that spell ``text``."""
@@ -124,20 +126,64 @@ class PieceCodec:
             at = start
         return out[::-1]
 
+    def learn(self, words: list[str]) -> None:
+        """Remembers the best pieces of ``words``, found for all of them side by side."""
+        texts = [w.encode() for w in words]
+        size = np.array([len(t) for t in texts])
+        width = int(size.max())
+        code = np.zeros((len(texts), width), np.int64)  # 0 stands after the end, where no piece goes on
+        code[np.arange(width) < size[:, None]] = np.frombuffer(b"".join(texts), np.uint8).astype(np.int64) + 1
+        base, check, value, scores = self.tables
+        total = np.full((len(texts), width + 1), -np.inf)
+        total[:, 0] = 0
+        start, piece = np.zeros((2, len(texts), width + 1), np.int64)
+        for at in range(width):
+            lead = code[:, at] - 1
+            rows = np.flatnonzero((total[:, at] > -np.inf) & (lead >= 0))
+            node, here = np.zeros(len(rows), np.int64), rows
+            for end in range(at, width):
+                child = base[node] + code[here, end]
+                on = check[child] == node
+                node, here = child[on], here[on]
+                if not len(here):
+                    break
+                found = value[node]
+                new = total[here, at] + scores[found]
+                better = (found >= 0) & (new > total[here, end + 1])
+                own = here[better]
+                total[own, end + 1], start[own, end + 1], piece[own, end + 1] = new[better], at, found[better]
+            length = 1 + (lead[rows] >= 0xC0) + (lead[rows] >= 0xE0) + (lead[rows] >= 0xF0)
+            new, after = total[rows, at] + self.spelled * length, at + length
+            better = new > total[rows, after]
+            own, after = rows[better], after[better]
+            total[own, after], start[own, after], piece[own, after] = new[better], at, -1
+        place, row, path = size.copy(), np.arange(len(texts)), []
+        while place.any():
+            path.append(np.where(place > 0, piece[row, place], -2))
+            place = start[row, place]
+        path = np.stack(path[::-1], 1)
+        used = path != -2
+        ids, ends = path[used].astype(np.int32).tobytes(), 4 * np.cumsum(used.sum(1))
+        spelled = (path == -1).any(1).tolist()
+        for word, text, first, last, odd in zip(words, texts, [0, *ends.tolist()], ends.tolist(), spelled):
+            self.known[word] = np.array(self.best(text), np.int32).tobytes() if odd else ids[first:last]
+
+    def encode_all(self, texts: list[str | None]) -> list[bytes | None]:
+        """Piece ids of each text as native 32-bit integers; null stays null."""
+        if len(self.known) >= REMEMBERED:
+            self.known = {}
+        split = [None if t is None else self.words.findall(" " + t) for t in texts]
+        new = set().union(*[x for x in split if x]) - self.known.keys()
+        long = {w: np.array(self.best(w.encode()), np.int32).tobytes() for w in new if len(w) > 40}
+        short = [w for w in new if len(w) <= 40]
+        for at in range(0, len(short), 8192):
+            self.learn(short[at : at + 8192])
+        ids = lambda word: self.known[word] if len(word) <= 40 else long[word]
+        look = ids if long else self.known.__getitem__
+        return [None if x is None else b"".join(map(look, x)) for x in split]
+
     def encode(self, text: str) -> bytes:
-        """Piece ids of the text as native 32-bit integers."""
-        out = []
-        for word in self.words.findall(" " + text):
-            found = self.known.get(word)
-            if found is None:
-                ids = self.best(word.encode())
-                found = struct.pack(f"{len(ids)}i", *ids)
-                if len(word) <= 64:
-                    if len(self.known) >= REMEMBERED:
-                        self.known = {}
-                    self.known[word] = found
-            out.append(found)
-        return b"".join(out)
+        return self.encode_all([text])[0]
 
     def decode(self, ids: list[int]) -> str:
         return b"".join(map(self.spell.__getitem__, ids)).decode()[1:]
@@ -154,7 +200,9 @@ def encode_pieces(text, path: str):
 
     @F.arrow_udf("array<int>")
     def encode(column: pa.Array) -> pa.Array:
-        found = [codec(path).encode(t.as_py()) if t.is_valid else None for t in column]
+        found = []
+        for batch in slices([pa.record_batch([column], ["text"])], "text", STEP):
+            found += codec(path).encode_all(batch.column("text").to_pylist())
         ends = np.cumsum([0, *[len(f or b"") // 4 for f in found]]).astype(np.int32)
         gone = pa.array([f is None for f in found] + [False])
         offsets = pa.array(ends, mask=gone.to_numpy(zero_copy_only=False))
@@ -169,6 +217,7 @@ def decode_pieces(ids, path: str):
 
     @F.arrow_udf("string")
     def decode(column: pa.Array) -> pa.Array:
-        return pa.array([codec(path).decode(x.as_py()) if x.is_valid else None for x in column], pa.string())
+        spell = codec(path).decode
+        return pa.array([spell(x.values.to_numpy().tolist()) if x.is_valid else None for x in column], pa.string())
 
     return decode(ids)
