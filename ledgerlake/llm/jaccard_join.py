@@ -31,6 +31,8 @@ from ledgerlake.storage import stable
 
 #: Sets of a cluster that one task compares with each other.
 BLOCK = 2048
+#: Signatures that one task groups (16 bytes each, several times over while they are sorted).
+BUCKET_SIGNATURES = 1_000_000
 #: Largest number of candidate documents whose ids are broadcast (24 bytes each).
 BROADCAST_ROWS = 1_000_000
 
@@ -213,8 +215,9 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
     kind = dict(rows.dtypes)["id"]
     measured = stable(rows.mapInArrow(measure, f"id {kind}, shingles long, key long"))
     total = measured.agg(F.sum("shingles")).first()[0] or 0
-    # About two signatures for every five shingles, and four million of them in a bucket.
-    buckets = max(1, math.ceil(total * 0.4 / 4_000_000))
+    # A set has about five signatures for every two elements in which a similar one may differ.
+    signatures = total * 5 * (100 - percent) / (100 + percent)
+    buckets = max(1, math.ceil(signatures / BUCKET_SIGNATURES))
     clusters = components(candidate_links(rows, size, percent, buckets))
 
     distinct = stable(measured.filter("shingles > 0").groupBy("key").agg(F.min("id").alias("id")))
