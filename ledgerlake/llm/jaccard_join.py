@@ -3,9 +3,11 @@
 Candidates come from PartEnum signatures. Sets are put into bands of similar size. In a
 band, two sets that are similar enough differ in at most k elements, so when the elements'
 domain is cut into more than k partitions, the two agree on whole partitions. The hash of
-a set's elements in one partition is a signature, and similar sets always share one.
+a set's elements in one partition is a signature, and similar sets always share several.
 
-Sets that share signatures form clusters of candidates, each set linked with one other per
+Texts that quote the same passage share a signature now and then. So the signatures that
+each set shares with any other are counted first, and a set with fewer than similar sets
+must share has no partner and is left out. The others that share signatures form clusters of candidates, each set linked with one other per
 signature and not with all. Within a cluster the similarities are then computed exactly,
 and only the links that join something new are kept. A large cluster is cut into blocks,
 and each pair of blocks is a task of its own, so memory stays bounded. Identical sets count
@@ -35,6 +37,8 @@ BLOCK = 2048
 BUCKET_SIGNATURES = 1_000_000
 #: Largest number of candidate documents whose ids are broadcast (24 bytes each).
 BROADCAST_ROWS = 1_000_000
+NONE = np.zeros(0, np.uint64)
+TALLY = ["bucket", "signatures", "slots", "known", "counts"]
 
 
 def sets_of(column: pa.Array, size: int) -> list[np.ndarray]:
@@ -44,11 +48,11 @@ def sets_of(column: pa.Array, size: int) -> list[np.ndarray]:
 
 
 def set_key(elements: np.ndarray) -> int:
-    """A hash of the whole set, as a signed 64-bit integer."""
+    """A hash of the whole set, as an even signed 64-bit integer."""
     if not len(elements):
         return 0
     total = np.add.reduce(mix(elements)) + np.uint64(len(elements))
-    return int(mix(np.array([total], np.uint64)).view(np.int64)[0])
+    return int(mix(np.array([total], np.uint64)).view(np.int64)[0]) & ~1
 
 
 class PartEnum:
@@ -63,8 +67,11 @@ class PartEnum:
             self.last.append((self.last[-1] + 1) * 100 // self.percent)
         return int(np.searchsorted(self.last, size))
 
-    def signatures(self, elements: np.ndarray) -> np.ndarray:
-        """Signatures for pairs whose larger set is in the set's own band, or in the next."""
+    def signatures(self, elements: np.ndarray) -> list[tuple[np.ndarray, int]]:
+        """(signatures, how many of them any similar set shares) for each of two bands.
+
+        They serve pairs whose larger set is in the set's own band, and in the next.
+        """
         own = self.band(len(elements))
         self.band(self.last[own] + 1)
         out = []
@@ -74,16 +81,17 @@ class PartEnum:
                 continue  # only identical sets are similar
             # Similar sets agree on more than ``spare`` partitions. If all of those are empty,
             # both sets have more empty partitions than that; only such sets sign empty ones.
-            spare = max(4, -(-differ // 10))
+            spare = max(4, -(-differ // 3))
             parts = differ + 1 + spare
             part = ((elements >> np.uint64(32)) * np.uint64(parts)) >> np.uint64(32)
             starts = np.flatnonzero(np.diff(part, prepend=np.uint64(parts)))
             content, part = np.add.reduceat(mix(elements), starts), part[starts]
+            shared = max(1, spare + 1 - (parts - len(part)))  # the rest may be partitions empty in both
             if parts - len(part) > spare:
                 empty = np.setdiff1d(np.arange(parts, dtype=np.uint64), part)
                 content, part = np.concatenate([content, np.zeros(len(empty), np.uint64)]), np.concatenate([part, empty])
-            out.append(mix(content + mix(part * np.uint64(BASE) + np.uint64(band))))
-        return np.concatenate(out) if out else np.zeros(0, np.uint64)
+            out.append((mix(content + mix(part * np.uint64(BASE) + np.uint64(band))), shared))
+        return out
 
 
 def stars(signature: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -95,6 +103,73 @@ def stars(signature: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return order, first, key[np.flatnonzero(first)][np.cumsum(first) - 1] if len(key) else key
 
 
+def dealt(signature: np.ndarray, buckets: int, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
+    """(buckets in use, each column's values in them as bytes), with signatures dealt out by remainder."""
+    bucket = (signature % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
+    some = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
+    columns = [x[order] for x in columns]
+    return pa.array(some, pa.int32()), [pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in some], pa.binary()) for x in columns]
+
+
+def shared_by_others(signature: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(order, first, shared): rows sorted by signature, whether each is its group's first, and whether it has company."""
+    order = np.argsort(signature, kind="stable")
+    first = np.ones(len(order) + 1, bool)
+    first[1:-1] = signature[order][1:] != signature[order][:-1]
+    return order, first[:-1], ~(first[:-1] & first[1:])
+
+
+def sum_by(slot: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct slots and the sum of ``n`` for each."""
+    slot, place = np.unique(slot, return_inverse=True)
+    return slot, np.bincount(place, n, len(slot)).astype(np.int64)
+
+
+def possible_sets(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
+    """Keys of the sets that share as many signatures with others as similar sets do.
+
+    A set has a slot for each of its two bands: its key, plus one for the next band. A slot
+    starts at minus the number needed and gains one for each signature that others have too.
+    """
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scheme = PartEnum(percent)
+        for batch in slices(batches, "text"):
+            found = {set_key(s): s for s in sets_of(batch.column("text"), size) if len(s)}
+            signed = [(key + i, x, need) for key, s in found.items() for i, (x, need) in enumerate(scheme.signatures(s))]
+            if not signed:
+                continue
+            slots, needs = np.array([x[0] for x in signed], np.int64), np.array([x[2] for x in signed], np.int64)
+            signature, slot = np.concatenate([x[1] for x in signed]), np.repeat(slots, [len(x[1]) for x in signed])
+            order, first, shared = shared_by_others(signature)
+            signature, slot = signature[order], slot[order]
+            known = sum_by(np.concatenate([slots, slot[shared]]), np.concatenate([-needs, np.ones(shared.sum(), np.int64)]))
+            # One row of each signature goes on; slot 0 stands for sets that are counted here already.
+            signature, slot = signature[first], np.where(shared, 0, slot)[first]
+            some, parts = dealt(signature, buckets, (signature >> np.uint64(32)).astype(np.uint32), slot)
+            none = pa.array([b""] * len(some), pa.binary())
+            yield pa.RecordBatch.from_arrays([some, *parts, none, none], TALLY)
+            yield pa.RecordBatch.from_arrays(
+                [some[:1], none[:1], none[:1], *[pa.array([x.tobytes()], pa.binary()) for x in known]], TALLY
+            )
+
+    def tally(table: pa.Table) -> pa.Table:
+        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        order, _, shared = shared_by_others(read("signatures", np.uint32))
+        slot = read("slots", np.int64)[order][shared]
+        slot = slot[slot != 0]
+        slot, n = sum_by(
+            np.concatenate([read("known", np.int64), slot]), np.concatenate([read("counts", np.int64), np.ones(len(slot), np.int64)])
+        )
+        return pa.table({"slot": slot, "n": n})
+
+    signed = docs.select("text").mapInArrow(sign, "bucket int, signatures binary, slots binary, known binary, counts binary")
+    counted = signed.groupBy("bucket").applyInArrow(tally, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n"))
+    return counted.filter("n >= 0").select(F.col("slot").bitwiseAND(F.lit(-2)).alias("key")).distinct()
+
+
 def candidate_links(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
     """Links (a, b) between set keys such that similar sets are connected, perhaps through others."""
 
@@ -102,7 +177,7 @@ def candidate_links(docs: DataFrame, size: int, percent: int, buckets: int) -> D
         scheme = PartEnum(percent)
         for batch in slices(batches, "text"):
             found = {set_key(s): s for s in sets_of(batch.column("text"), size) if len(s)}
-            signed = [scheme.signatures(s) for s in found.values()]
+            signed = [np.concatenate([NONE, *[x for x, _ in scheme.signatures(s)]]) for s in found.values()]
             if not sum(map(len, signed)):
                 continue
             signature = np.concatenate(signed)
@@ -115,16 +190,8 @@ def candidate_links(docs: DataFrame, size: int, percent: int, buckets: int) -> D
             tied = np.concatenate([tied, np.repeat(np.unique(tied[:, :1]), 2).reshape(-1, 2)])
             signature = np.concatenate([signature[first], mix(tied[:, 0].astype(np.uint64) ^ np.uint64(BASE))])
             key = np.concatenate([key[first], tied[:, 1]])
-            bucket = (signature % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            cuts = np.searchsorted(bucket[order], np.arange(buckets + 1))
-            signature, key = signature[order], key[order]
-            some = [b for b in range(buckets) if cuts[b] < cuts[b + 1]]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(some, pa.int32()), *[pa.array([x[cuts[b] : cuts[b + 1]].tobytes() for b in some], pa.binary())
-                                               for x in (signature, key)]],
-                ["bucket", "signatures", "sets"],
-            )
+            some, parts = dealt(signature, buckets, signature, key)
+            yield pa.RecordBatch.from_arrays([some, *parts], ["bucket", "signatures", "sets"])
 
     def link(table: pa.Table) -> pa.Table:
         signature = np.frombuffer(b"".join(table.column("signatures").to_pylist()), np.uint64)
@@ -200,6 +267,17 @@ def verified_links(docs: DataFrame, members: DataFrame, size: int, percent: int)
     return rows.groupBy("cluster", "i", "j").applyInArrow(verify, "a long, b long")
 
 
+def having(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows with one of the ``ids``, which are broadcast if they are few."""
+    return rows.join(F.broadcast(ids) if ids.count() <= BROADCAST_ROWS else ids, "id", "left_semi")
+
+
+def bucket_count(sets: DataFrame, percent: int) -> int:
+    """Buckets for the signatures of all ``sets``: about six for every two elements in which a similar set may differ."""
+    total = sets.agg(F.sum("shingles")).first()[0] or 0
+    return max(1, math.ceil(total * 6 * (100 - percent) / (100 + percent) / BUCKET_SIGNATURES))
+
+
 def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, shingles, component) of every row; the component is the smallest id that links reach."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
@@ -214,14 +292,15 @@ def near_duplicates(docs: DataFrame, size: int = 5, percent: int = 80, id_col: s
 
     kind = dict(rows.dtypes)["id"]
     measured = stable(rows.mapInArrow(measure, f"id {kind}, shingles long, key long"))
-    total = measured.agg(F.sum("shingles")).first()[0] or 0
-    # A set has about five signatures for every two elements in which a similar one may differ.
-    signatures = total * 5 * (100 - percent) / (100 + percent)
-    buckets = max(1, math.ceil(signatures / BUCKET_SIGNATURES))
-    clusters = components(candidate_links(rows, size, percent, buckets))
-
-    distinct = stable(measured.filter("shingles > 0").groupBy("key").agg(F.min("id").alias("id")))
-    members = distinct.join(clusters.withColumnRenamed("node", "key"), "key").withColumnRenamed("root", "cluster")
+    distinct = stable(
+        measured.filter("shingles > 0").groupBy("key").agg(F.min("id").alias("id"), F.first("shingles").alias("shingles"))
+    )
+    possible = possible_sets(having(rows, distinct.select("id")), size, percent, bucket_count(distinct, percent))
+    possible = stable(distinct.join(possible, "key", "left_semi"))
+    texts = having(rows, possible.select("id"))
+    clusters = components(candidate_links(texts, size, percent, bucket_count(possible, percent)))
+
+    members = possible.select("key", "id").join(clusters.withColumnRenamed("node", "key"), "key").withColumnRenamed("root", "cluster")
     found = components(verified_links(rows, members, size, percent)).withColumnRenamed("node", "key")
     rooted = distinct.join(found, "key", "left").select("key", "id", F.coalesce("root", "key").alias("root"))
     smallest = rooted.groupBy("root").agg(F.min("id").alias("component"))

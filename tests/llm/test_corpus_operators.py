@@ -89,7 +89,9 @@ def test_signatures_are_shared_by_every_similar_pair():
             other = np.unique(np.concatenate([one[drop:], draw.integers(0, 2**63, drop).astype(np.uint64)]))
             common = len(np.intersect1d(one, other))
             if common < len(one) and 100 * common >= 85 * (len(one) + len(other) - common):
-                assert len(np.intersect1d(scheme.signatures(one), scheme.signatures(other)))
+                # Each of the two must share at least as many signatures as it is said to need.
+                pairs = [(x, y) for x in scheme.signatures(one) for y in scheme.signatures(other)]
+                assert any(len(np.intersect1d(x[0], y[0])) >= max(x[1], y[1]) for x, y in pairs)
 
 
 def test_packing_places_every_token_once(docs, empty):
