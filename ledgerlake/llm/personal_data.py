@@ -38,7 +38,7 @@ IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORTH = re.compile(r"[0-9@]")
-WORD = re.compile(r"[^\s]*[0-9@][^\s]*")
+WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 PLAIN = re.compile(r"[\W_]+")
 
 Span = tuple[int, int, int]  # start, kind, end
