@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from ledgerlake.llm.text import STEP, slices
 
 MARKER = "▁"
-#: Distinct words whose pieces a process remembers before starting afresh.
+#: Distinct words whose pieces a process remembers before it forgets those that did not come again.
 REMEMBERED = 150_000
 
 
@@ -93,6 +93,7 @@ class PieceCodec:
         whole = any(b" " in p.lstrip(b" ") or b"\n" in p for p in self.pieces)
         self.words = re.compile(r"(?s).+" if whole else r"\n| *[^ \n]+| +")
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.tables = tuple(map(np.array, (self.trie.base, self.trie.check, self.trie.value, self.scores)))
 
     def best(self, text: bytes) -> list[int]:
@@ -171,16 +172,21 @@ class PieceCodec:
     def encode_all(self, texts: list[str | None]) -> list[bytes | None]:
         """Piece ids of each text as native 32-bit integers; null stays null."""
         if len(self.known) >= REMEMBERED:
-            self.known = {}
+            self.known, self.older = {}, self.known
         split = [None if t is None else self.words.findall(" " + t) for t in texts]
         new = set().union(*[x for x in split if x]) - self.known.keys()
-        long = {w: np.array(self.best(w.encode()), np.int32).tobytes() for w in new if len(w) > 40}
+        again = new & self.older.keys()
+        self.known.update(zip(again, map(self.older.__getitem__, again)))
+        new -= again
+        long = [w for w in new if len(w) > 40]
+        self.known.update((w, np.array(self.best(w.encode()), np.int32).tobytes()) for w in long)
         short = [w for w in new if len(w) <= 40]
         for at in range(0, len(short), 8192):
             self.learn(short[at : at + 8192])
-        ids = lambda word: self.known[word] if len(word) <= 40 else long[word]
-        look = ids if long else self.known.__getitem__
-        return [None if x is None else b"".join(map(look, x)) for x in split]
+        ids = [None if x is None else b"".join(map(self.known.__getitem__, x)) for x in split]
+        for word in long:  # these may be of any size
+            del self.known[word]
+        return ids
 
     def encode(self, text: str) -> bytes:
         return self.encode_all([text])[0]
@@ -209,7 +215,7 @@ def encode_pieces(text, path: str):
         values = pa.array(np.frombuffer(b"".join(f or b"" for f in found), np.int32))
         return pa.ListArray.from_arrays(offsets, values)
 
-    return encode(text)
+    return encode.asNondeterministic()(text)  # else decoding the result encodes a second time
 
 
 def decode_pieces(ids, path: str):
