@@ -39,7 +39,8 @@ def hot_keys(df: DataFrame, key: str, share: float = 0.01, fraction: float = 0.0
     sample = df.select(key).where(F.col(key).isNotNull()).sample(fraction=fraction, seed=seed)
     counts = sample.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
     total = sample.agg(F.count(F.lit(1))).scalar()
-    rows = counts.where(F.col("_n") >= F.greatest(total * share, F.lit(1))).limit(1000).collect()
+    rows = counts.where(F.col("_n") >= F.greatest(total * share, F.lit(1)))
+    rows = rows.orderBy(F.desc("_n"), key).limit(1000).collect()
     return [r[key] for r in rows]
 
 

@@ -180,21 +180,22 @@ def late_arrivals(transactions: DataFrame) -> DataFrame:
 def orphan_references(clean: DataFrame, shoppers: DataFrame, products: DataFrame) -> DataFrame:
     """Clean rows whose customer or product is missing from the master tables.
 
-    The masters are reduced to their distinct keys and joined with a left outer
-    join; Spark chooses broadcast or shuffle from their measured size.
+    Sales are counted per key before the join, so a key with many sales is one
+    row there. Spark chooses broadcast or shuffle from the masters' measured size.
     """
     shopper_keys = shoppers.select(customer_key("customer_id").alias("_k")).distinct().withColumn("_hit", F.lit(True))
     product_keys = products.select(product_key("product_name").alias("_k")).distinct().withColumn("_hit", F.lit(True))
 
     def kind(name, key_col, keys):
-        refs = clean.select(F.col(key_col).alias("_k"))
+        refs = clean.groupBy(F.col(key_col).alias("_k")).agg(F.count(F.lit(1)).alias("_n"))
         joined = refs.join(keys, "_k", "left")
         orphan = F.col("_k").isNotNull() & F.col("_hit").isNull()
+        rows = lambda cond: F.coalesce(F.sum(F.when(cond, F.col("_n"))), F.lit(0).cast("long"))
         return joined.agg(
             F.lit(name).alias("reference"),
-            F.count_if(orphan).alias("orphan_rows"),
-            F.count_distinct(F.when(orphan, F.col("_k"))).alias("distinct_orphans"),
-            F.count_if(F.col("_k").isNull()).alias("null_rows"),
+            rows(orphan).alias("orphan_rows"),
+            F.count_if(orphan).alias("distinct_orphans"),
+            rows(F.col("_k").isNull()).alias("null_rows"),
         )
 
     return kind("customer", "customer_id", shopper_keys).unionByName(kind("product", "product_name", product_keys))
@@ -217,18 +218,22 @@ def shopper_master_quality(shoppers: DataFrame, transactions: DataFrame) -> Data
 
 
 def region_mismatch(clean: DataFrame, shoppers: DataFrame, guest: str) -> DataFrame:
-    """Per shopper home region: sales, sales in another store region, and their share."""
+    """Per shopper home region: sales, sales in another store region, and their share.
+
+    Sales are counted per customer and region before the join.
+    """
     homes = shoppers.select(
         customer_key("customer_id").alias("customer_id"), label_key("home_region").alias("home_region")
     ).where(F.col("home_region").isNotNull() & (F.col("customer_id") != guest))
     sales = clean.select("customer_id", "region").where(
         F.col("region").isNotNull() & F.col("customer_id").isNotNull() & (F.col("customer_id") != guest)
     )
-    joined = sales.join(homes, "customer_id")
+    counted = sales.groupBy("customer_id", "region").agg(F.count(F.lit(1)).alias("_n"))
+    joined = counted.join(homes, "customer_id")
     away = F.lower(F.trim("region")) != F.lower(F.trim("home_region"))
     return (
         joined.groupBy("home_region")
-        .agg(F.count(F.lit(1)).alias("sales"), F.count_if(away).alias("away_sales"))
+        .agg(F.sum("_n").alias("sales"), F.sum(F.when(away, F.col("_n")).otherwise(0)).alias("away_sales"))
         .withColumn("away_share", F.col("away_sales") / F.col("sales"))
     )
 

@@ -47,3 +47,19 @@ def test_upsert_replay_and_null_keys(spark, tmp_dir):
     upsert(spark, path, update, ["k"], "part")
     rows = sorted((r["k"] or "", r["v"]) for r in spark.read.parquet(path).collect())
     assert rows == [("", 20), ("a", 10), ("b", 3)]
+
+
+def test_references_are_counted_per_key_before_the_join(spark):
+    """Made-up sales: a hot customer in the master, an unknown one twice, and one without a customer."""
+    from ledgerlake.operators.quality import orphan_references, region_mismatch
+
+    sales = [("C1", "Lamp", "North")] * 5 + [("C1", "Lamp", "South"), ("C9", "Desk", "North"), ("C9", None, "North"), (None, "Lamp", "North")]
+    clean = spark.createDataFrame(sales, "customer_id string, product_name string, region string")
+    shoppers = spark.createDataFrame([("C1", "North"), ("C2", "South")], "customer_id string, home_region string")
+    products = spark.createDataFrame([("Lamp",)], "product_name string")
+    found = {r[0]: tuple(r)[1:] for r in orphan_references(clean, shoppers, products).collect()}
+    assert found == {"customer": (2, 1, 1), "product": (1, 1, 1)}
+    empty = orphan_references(clean.limit(0), shoppers, products).collect()
+    assert {tuple(r)[1:] for r in empty} == {(0, 0, 0)}
+    away = region_mismatch(clean, shoppers, "guest").collect()
+    assert [tuple(r) for r in away] == [("North", 6, 1, 1 / 6)]
