@@ -3,7 +3,7 @@
 The probability of a word mixes its relative frequency after the word before it with its
 smoothed frequency overall. The weight depends on how often that earlier word was seen: one
 weight per power of two, learned by expectation-maximisation on held-out counts, in which
-each word is taken out of all counts before it is predicted.
+each word is taken out of all counts before it is predicted. All learning documents take part.
 
 Documents are read in blocks. A block asks for the counts of its distinct words and word
 pairs, and gives its own at the same time; buckets of keys add them up and answer. So only
@@ -29,8 +29,6 @@ from ledgerlake.storage import scratch_path
 END = np.uint64(1)
 #: Distinct keys that one task adds up.
 BUCKET_KEYS = 3_000_000
-#: Blocks of documents that the mixture weights are learned from, at most.
-WEIGHT_BLOCKS = 12
 #: Steps of the histogram of log2 ratios between the two estimates, per unit.
 FINE = 16
 CLASSES = 64
@@ -181,11 +179,9 @@ def score_texts(docs: DataFrame, learn: Column, id_col: str = "doc_id", text: st
         both, n = np.unique(np.stack([seen_class(before[use]), step], 1), axis=0, return_counts=True)
         return pa.table({"class": both[:, 0], "step": both[:, 1], "n": n})
 
-    some = stored.filter("learned > 0").select("block").orderBy(F.xxhash64("block")).limit(WEIGHT_BLOCKS)
-    some = [r.block for r in some.collect()]
-    sample = [df.filter(F.col("block").isin(some)).groupBy("block") for df in (stored, answers)]
-    ratios = sample[0].cogroup(sample[1]).applyInArrow(compare, "class long, step long, n long")
-    weights = learn_weights([tuple(r) for r in ratios.groupBy("class", "step").agg(F.sum("n")).collect()])
+    ratios = stored.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(compare, "class long, step long, n long")
+    ratios = ratios.groupBy("class", "step").agg(F.sum("n")).collect()  # classes and steps are few
+    weights = learn_weights(sorted(tuple(r) for r in ratios))
 
     def score(blocks: pa.Table, found: pa.Table) -> pa.Table:
         block, word, before, pair = with_counts(blocks, found)

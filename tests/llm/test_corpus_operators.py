@@ -187,6 +187,16 @@ def test_language_model_counts_and_weights(docs, spark, empty):
     assert interpolated_lm.score_texts(empty, F.lit(True)).count() == 0
 
 
+def test_language_model_learns_its_weights_from_all_blocks(spark):
+    from pyspark.sql import functions as F
+
+    rows = [(i, "one two three four five " * 9 if i % 20 == 0 else sentence(i, 40)) for i in range(400)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    learn = F.col("doc_id") % 5 != 1
+    whole, dealt = ({r.id: r.score for r in interpolated_lm.score_texts(table.repartition(n, "doc_id"), learn).collect()} for n in (1, 40))
+    assert dealt == pytest.approx(whole, rel=1e-9)
+
+
 def test_search_finds_the_best_by_brute_force(spark):
     draw = np.random.default_rng(5)
     points = draw.integers(-900, 900, (700, 12)).astype(float)
