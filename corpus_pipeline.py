@@ -20,8 +20,14 @@ from ledgerlake.storage import scratch_path, stable
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents in no language (without text or a letter) and fills in missing languages."""
-    found = docs.withColumn("_found", language_of(F.col("text"), learn(docs))["lang"])
+    """Drops documents in no language (without text or a letter) and fills in missing languages.
+
+    Without any labelled text to learn from, missing languages stay null.
+    """
+    trees = learn(docs)
+    if trees is None:
+        return docs.filter(F.col("text").rlike(r"\p{L}"))
+    found = docs.withColumn("_found", language_of(F.col("text"), trees)["lang"])
     found = found.filter(F.col("_found") != UNKNOWN).withColumn("lang", F.coalesce("lang", "_found"))
     return found.select(*docs.columns)
 

@@ -137,6 +137,15 @@ def test_languages(spark, empty):
     assert language_id.learn(empty) is None
 
 
+def test_language_stage_keeps_texts_of_an_unlabelled_table(spark):
+    import corpus_pipeline
+
+    rows = [(1, "der hund", None), (2, "le chien", None), (3, None, "fr"), (4, "", None), (5, "12 !!", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = corpus_pipeline.keep_known_languages(spark, table, "")
+    assert sorted(map(tuple, got.collect())) == rows[:2]
+
+
 def test_personal_data(docs, spark):
     field = personal_data.learn_potentials(docs)
     text = "Ask jo@mail.example.org or +1 (212) 555-0100, at 10.0.0.1; card 4111 1111 1111 1111, not 999.1.1.1."
