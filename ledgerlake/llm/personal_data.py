@@ -3,8 +3,9 @@
 E-mail addresses, IP addresses, card numbers and phone numbers are found by pattern. The
 words of a text that hold a digit or an at sign are then the nodes of a conditional random
 field whose labels are those kinds or none. Neighbouring words share a potential, and so do
-distant words with the same letters and digits, so a number that is personal data in one
-place also counts as such where it is written without the marks that its pattern asks for.
+distant words with the same letters and digits and numbers with the same last eight digits,
+so a number that is personal data in one place also counts as such where it is written
+without the marks that its pattern asks for, in other groups or without its country code.
 Loopy belief propagation combines them; what a pattern has found stays fixed.
 
 Null text is empty. Positions count characters, ends exclusive. Very long texts are read
@@ -14,8 +15,9 @@ whole; the time taken grows in proportion to their length.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -31,6 +33,8 @@ TRAINING_DOCUMENTS = 4000
 #: Probability of a kind from which a word counts as personal data.
 CERTAIN = 0.95
 ROUNDS = 8
+#: Letters and digits that two phrases must have in common to count as the same.
+ALIKE = 8
 
 DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)+")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -40,6 +44,8 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORTH = re.compile(r"[0-9@]")
 WORD = re.compile(r"(?<!\S)[^\s0-9@]*+[0-9@]\S*")
 PLAIN = re.compile(r"[\W_]+")
+GROUPS = re.compile(r"[0-9]++(?:[^\w\n@]{1,3}+[0-9]++)*+")
+DIGITS = re.compile(r"[0-9]+")
 
 Span = tuple[int, int, int]  # start, kind, end
 
@@ -78,36 +84,90 @@ def pattern_spans(text: str) -> list[Span]:
     return sorted(out)
 
 
+def outside(spans: list[Span]) -> Callable[[int, int], bool]:
+    """Whether a place, given by start and end, touches none of the sorted spans."""
+    starts, ends, reach = [s[0] for s in spans], [], 0
+    for *_, b in spans:
+        reach = max(reach, b)
+        ends.append(reach)
+
+    def free(start: int, end: int) -> bool:
+        before = bisect_left(starts, end)
+        return not before or ends[before - 1] <= start
+
+    return free
+
+
+def copies(text: str, spans: list[Span]) -> list[Span]:
+    """Groups of digits outside the spans that end like a number found by a pattern.
+
+    A copy takes in all groups before it that continue the number; zeros may stand before them.
+    """
+    numbers = [PLAIN.sub("", text[a:b]) for a, _, b in spans]
+    numbers = {n[-ALIKE:]: n for n in numbers if len(n) >= ALIKE and n.isdigit()}
+    out: list[Span] = []
+    if not numbers:
+        return out
+    free = outside(spans)
+    for run in GROUPS.finditer(text):
+        if run.end() - run.start() < ALIKE:
+            continue
+        groups = [(m.start(), m.end()) for m in DIGITS.finditer(text, run.start(), run.end())]
+        digits = "".join(text[a:b] for a, b in groups)
+        cuts = [0]
+        for a, b in groups:
+            cuts.append(cuts[-1] + b - a)
+        last = len(groups) - 1
+        while last >= 0:  # from the right, as numbers are compared by how they end
+            end, first = cuts[last + 1], last
+            number = numbers.get(digits[max(end - ALIKE, 0) : end])
+            if number is not None:
+                while cuts[first] > end - ALIKE:
+                    first -= 1
+                while first and end - cuts[first - 1] <= len(number) + 2 and number.endswith(digits[cuts[first - 1] : end].lstrip("0")):
+                    first -= 1
+                start, stop = groups[first][0], groups[last][1]
+                start -= start > 0 and text[start - 1] == "(" and ")" in text[start:stop]
+                if free(start, stop):
+                    out.append((start, NONE, stop))
+                else:
+                    first = last
+            last = first - 1
+    return out
+
+
 def nodes(text: str, spans: list[Span]) -> tuple[list[tuple[int, int]], np.ndarray, list[str], list[str]]:
     """(place, label by pattern, shape, letters and digits) of each phrase that may be personal data.
 
-    A phrase is a span of a pattern, or a word outside all of them.
+    A phrase is a span of a pattern, a copy of its number, or a word outside all of them.
     """
-    found = [(a, b, k) for a, k, b in spans]
-    ends, reach = [], 0
-    for a, _, b in spans:
-        reach = max(reach, b)
-        ends.append(reach)
-    starts = np.array([s[0] for s in spans])
-    for m in WORD.finditer(text):
-        before = int(np.searchsorted(starts, m.end())) if spans else 0
-        if not before or ends[before - 1] <= m.start():
-            found.append((m.start(), m.end(), NONE))
+    taken = sorted(spans + copies(text, spans))
+    free = outside(taken)
+    found = [(a, b, k) for a, k, b in taken]
+    found += [(m.start(), m.end(), NONE) for m in WORD.finditer(text) if free(m.start(), m.end())]
     found.sort()
     keys = [PLAIN.sub("", text[a:b]).lower() for a, b, _ in found]
     shapes = [f"{'@' in text[a:b]}{min(sum(c.isdigit() for c in k), 20)}{k.isdigit()}" for (a, b, _), k in zip(found, keys)]
     return [(a, b) for a, b, _ in found], np.array([k for *_, k in found], np.int64), shapes, keys
 
 
-def skips(keys: list[str]) -> np.ndarray:
-    """Pairs (earlier, later) of successive phrases with the same eight or more letters and digits."""
+def skips(keys: list[str], labels: np.ndarray) -> np.ndarray:
+    """Pairs of phrases with the same letters and digits, or numbers with the same last digits.
+
+    Each is paired with one that a pattern has found, or if there is none, with the one before it.
+    """
+    names = [k[-ALIKE:] if k.isdigit() else k for k in keys]
+    marked: dict[str, int] = {}
+    for i in np.flatnonzero(labels != NONE).tolist():
+        marked.setdefault(names[i], i)
     last: dict[str, int] = {}
     pairs = []
-    for i, key in enumerate(keys):
-        if len(key) >= 8:
-            if key in last:
-                pairs.append((last[key], i))
-            last[key] = i
+    for i, name in enumerate(names):
+        if len(name) >= ALIKE:
+            other = marked.get(name, last.get(name, i))
+            if other != i:
+                pairs.append((other, i))
+            last[name] = i
     return np.array(pairs, np.int64).reshape(-1, 2)
 
 
@@ -129,15 +189,15 @@ class SkipChain:
         joint /= joint.sum()
         # Neighbours sway each other by at most a factor of two either way.
         self.next = np.clip(np.log(joint / joint.sum(1, keepdims=True) / joint.sum(0)), -0.7, 0.7)
-        # The same letters and digits bear the same label a thousand times as readily as another.
-        self.same = np.eye(NONE + 1) * np.log(1000)
+        # Eight equal digits agree by chance once in a hundred million cases.
+        self.same = np.eye(NONE + 1) * np.log(10.0**ALIKE)
 
     def marginals(self, labels: np.ndarray, shapes: list[str], repeats: np.ndarray) -> np.ndarray:
         """Each phrase's label probabilities by loopy belief propagation."""
         n = len(labels)
         own = np.stack([self.shapes.get(s, self.prior) for s in shapes])
         fixed = labels != NONE
-        own[fixed] = -50
+        own[fixed] = -np.inf  # however many copies speak against it
         own[fixed, labels[fixed]] = 0
         chain = np.stack([np.arange(n - 1), np.arange(1, n)], 1)
         edges = np.concatenate([chain, repeats])
@@ -187,7 +247,7 @@ def all_spans(text: str, field: SkipChain) -> tuple[list[Span], list[Span]]:
     if not base:  # without a certain case nothing in the text can be consistent with one
         return base, base
     places, labels, shapes, keys = nodes(text, base)
-    repeats = skips(keys)
+    repeats = skips(keys, labels)
     if not len(repeats):
         return base, base
     chance = field.marginals(labels, shapes, repeats)[:, :NONE]

@@ -156,6 +156,21 @@ def test_personal_data(docs, spark):
     assert got == {1: "Ask <email> or <phone>, at <ip>; card <card>, not 999.1.1.1.", 2: None, 3: ""}
 
 
+def test_copies_of_personal_numbers_are_found_in_other_spellings():
+    from collections import Counter
+
+    # Made-up numbers. Most phrases of ten digits in the sample are no personal data.
+    field = personal_data.SkipChain(Counter({("False10True", personal_data.NONE): 5000, ("False11True", 3): 40}), Counter())
+    others = ["1 (212) 555-0100", "212-555-0100", "(212) 555 0100", "2125550100", "001 212 555 0100"]
+    text = "Call +1 (212) 555-0100, " + ", or ".join(others * 8) + "; order 2125550199, 12 of 340-555-7777."
+    base, spans = personal_data.all_spans(text, field)
+    assert [text[a:b] for a, _, b in base] == ["+1 (212) 555-0100"]
+    assert [text[a:b] for a, _, b in spans] == ["+1 (212) 555-0100", *others * 8]
+    assert {k for _, k, _ in spans} == {3}
+    text = "Card 4111 1111 1111 1111, then 4111.1111.1111.1111 7 times."
+    assert [text[a:b] for a, _, b in personal_data.all_spans(text, field)[1]] == ["4111 1111 1111 1111", "4111.1111.1111.1111"]
+
+
 def test_pieces_decode_to_the_same_text(spark):
     import os
 
