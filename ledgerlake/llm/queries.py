@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlake.llm.exact_dedup import duplicate_groups
+from ledgerlake.llm.fill_in_middle import fill_in_middle, restore
 from ledgerlake.llm.interpolated_lm import score_texts
 from ledgerlake.llm.jaccard_join import near_duplicates
 from ledgerlake.llm.language_id import identify, learn
@@ -142,3 +143,17 @@ def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def middle_last_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-middle training text, and the text rebuilt from it, as digests."""
+    rows = fill_in_middle(documents(spark, folder))
+    return rows.select(
+        F.col("id").alias("doc_id"),
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(restore(F.col("output"), F.col("form")), 256).alias("restored_sha256"),
+    )
