@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerlake.llm.text import STEP, slices
+from ledgerlake.llm.text import STEP, return_memory, slices
 from ledgerlake.llm.tokens import encoder
 from ledgerlake.storage import scratch_path, stable
 
@@ -134,6 +134,7 @@ def pack(
 
     def fill(documents: pa.Table, state: pa.Table) -> pa.Table:
         encoder.cache_clear()  # all texts are encoded; the remembered words only take memory now
+        return_memory()
         documents = documents.combine_chunks()
         tokens = documents.column("tokens").to_numpy()
         queues: dict = {}

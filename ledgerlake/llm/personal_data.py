@@ -278,17 +278,18 @@ def find_personal_data(docs: DataFrame, field: SkipChain, id_col: str = "doc_id"
 def redact(text, field: SkipChain):
     """Column with each span of the string column ``text`` replaced by its kind in angle brackets."""
 
+    def rewrite(t: str | None) -> str | None:
+        done, parts = 0, []
+        for a, k, b in all_spans(t, field)[1] if t else []:
+            if b > done:
+                parts += [t[done:a], f"<{KINDS[k]}>"] if a >= done else []
+                done = b
+        return "".join(parts) + t[done:] if parts else t
+
     @F.arrow_udf("string")
     def replace(column: pa.Array) -> pa.Array:
-        out = []
-        for t in column:
-            t = t.as_py()
-            done, parts = 0, []
-            for a, k, b in all_spans(t, field)[1] if t else []:
-                if b > done:
-                    parts += [t[done:a], f"<{KINDS[k]}>"] if a >= done else []
-                    done = b
-            out.append("".join(parts) + t[done:] if parts else t)
-        return pa.array(out, pa.string())
+        texts = (batch.column("text") for batch in slices([pa.record_batch([column], ["text"])], "text"))
+        done = [pa.array([rewrite(t.as_py()) for t in part], pa.string()) for part in texts]
+        return pa.concat_arrays(done) if done else column
 
     return replace(text)

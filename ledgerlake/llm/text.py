@@ -6,6 +6,7 @@ All hashes are 64-bit and depend only on the bytes, so every task computes the s
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 
 import numpy as np
@@ -53,6 +54,14 @@ def utf8(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, ends - ends[0]
 
 
+def return_memory() -> None:
+    """Give freed memory back to the system; a Python worker that Spark reuses would keep it."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def slices(batches, column: str, limit: int = 4 * STEP) -> Iterator[pa.RecordBatch]:
     """The rows of ``batches`` in order, in batches of about ``limit`` bytes of text or one row."""
     for batch in batches:
@@ -62,6 +71,7 @@ def slices(batches, column: str, limit: int = 4 * STEP) -> Iterator[pa.RecordBat
             last = max(first + 1, int(np.searchsorted(ends, ends[first] + limit, "right")) - 1)
             yield batch.slice(first, last - first)
             first = last
+        return_memory()
 
 
 def _hash_block(data: np.ndarray, breaks: np.ndarray, gap: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
