@@ -14,6 +14,7 @@ from ledgerlake.operators import analytics, approx, enrich, quality
 from ledgerlake.functions.keys import customer_key
 from ledgerlake.operators.clean import clean_sales
 from ledgerlake.operators.joins import hot_keys
+from ledgerlake.operators.refunds import refund_purchases
 from ledgerlake.plans.tables import products, shoppers, transactions
 from ledgerlake.schema import CLEAN_COLUMNS, GUEST_CUSTOMER
 from ledgerlake.storage import rebalanced, scratch_path
@@ -123,6 +124,10 @@ def product_refund_rate_job(spark, folder):
     return analytics.product_refund_rate(clean(spark, folder))
 
 
+def refund_purchase_job(spark, folder):
+    return refund_purchases(clean(spark, folder))
+
+
 def new_vs_returning_job(spark, folder):
     return analytics.new_vs_returning(clean(spark, folder))
 
@@ -372,6 +377,17 @@ SELECT product_name, units_sold, units_refunded,
   FROM ({CLEAN_SQL}) WHERE product_name IS NOT NULL AND quantity IS NOT NULL GROUP BY 1)
 """
 
+REFUND_PURCHASE_SQL = f"""
+WITH c AS ({CLEAN_SQL})
+SELECT r.transaction_id, r.customer_id, r.product_name, r.sold_at, p.transaction_id AS purchase_id,
+       p.sold_at AS purchased_at,
+       CAST(floor((epoch_us(r.sold_at) - epoch_us(p.sold_at)) / 86400000000) AS INTEGER) AS days_to_refund
+FROM (SELECT * FROM c WHERE quantity < 0) r
+LEFT JOIN (SELECT * FROM c WHERE quantity > 0 AND {_SHOPPERS_ONLY}) p
+  ON p.customer_id = r.customer_id AND p.product_name = r.product_name AND p.sold_at < r.sold_at
+QUALIFY row_number() OVER (PARTITION BY r.transaction_id ORDER BY p.sold_at DESC NULLS LAST, p.transaction_id DESC) = 1
+"""
+
 NEW_VS_RETURNING_SQL = f"""
 WITH c AS (SELECT *, CAST(date_trunc('month', sold_at) AS DATE) AS m FROM ({CLEAN_SQL})),
      f AS (SELECT customer_id, min(m) AS fm FROM c WHERE {_SHOPPERS_ONLY} GROUP BY 1)

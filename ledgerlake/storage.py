@@ -82,3 +82,12 @@ def list_files(spark: SparkSession, path: str) -> list[tuple[str, int]] | None:
 def exists(spark: SparkSession, path: str) -> bool:
     fs, p = hadoop_fs(spark, path)
     return bool(fs.exists(p))
+
+
+def finished_folders(spark: SparkSession, root: str) -> list[str]:
+    """Names of the folders in ``root`` whose write finished (Spark's completion mark is there), sorted."""
+    fs, p = hadoop_fs(spark, root)
+    if not fs.exists(p):
+        return []
+    names = [status.getPath().getName() for status in fs.listStatus(p) if status.isDirectory()]
+    return sorted(name for name in names if exists(spark, f"{root}/{name}/_SUCCESS"))
