@@ -1,4 +1,4 @@
-"""Sales history as one CSV file of any size, written and read without losing a value.
+"""CSV files of any size, written and read without losing a value.
 
 Spark reads a CSV file in parallel only if each record is one line. Here line breaks inside
 values are written as ``\\n`` and ``\\r`` (and ``\\`` as ``\\b``), so every record is a line, and any
@@ -36,20 +36,25 @@ def _decode(coded: Column) -> Column:
     return F.when(coded == NULL, None).when(coded == EMPTY, "").otherwise(text)
 
 
-def write_archive(rows: DataFrame, folder: str) -> str:
-    """Write ``rows`` as one CSV file with a header into ``folder``; returns the file's path.
+def write_coded(rows: DataFrame, folder: str) -> str:
+    """Write ``rows`` as CSV files with headers, in parallel, replacing ``folder``; returns it."""
+    coded = rows.select(*[_encode(F.col(c)).alias(c) for c in rows.columns])
+    coded.write.mode("overwrite").options(**_OPTIONS).csv(folder)
+    return folder
 
-    One task writes the file, row by row, as a single file demands.
-    """
-    rows.select(*[_encode(F.col(c)).alias(c) for c in rows.columns]).coalesce(1).write.options(**_OPTIONS).csv(folder)
-    return f"{folder}/{list_files(rows.sparkSession, folder)[0][0]}"
+
+def write_archive(rows: DataFrame, folder: str) -> str:
+    """As ``write_coded``, but a single file, which one task writes row by row; returns its path."""
+    return f"{folder}/{list_files(rows.sparkSession, write_coded(rows.coalesce(1), folder))[0][0]}"
 
 
-def read_archive(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The rows of an archive file with the columns and types of ``schema``, read in parallel.
+def read_coded(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of a file or folder with the columns and types of ``schema``, read in parallel.
 
     Columns are found by the names in the file's header. Raises ``ValueError`` if one is missing.
     """
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     lines = spark.read.options(**_OPTIONS).csv(path)
     missing = [f.name for f in schema if f.name not in lines.columns]
     if missing:

@@ -9,7 +9,7 @@ import pytest
 
 from ledgerlake.operators.clean import clean_sales
 from ledgerlake.schema import CLEAN_COLUMNS, TRANSACTIONS_SCHEMA
-from ledgerlake.sources.archive import read_archive, write_archive
+from ledgerlake.sources.archive import read_coded, write_archive
 from ledgerlake.sources.loads import load_sales, read_sales
 from ledgerlake.storage import finished_folders
 
@@ -37,13 +37,13 @@ def test_archive_keeps_every_value_and_is_read_in_parallel(spark, tmp_dir, deliv
     size = spark.conf.get("spark.sql.files.maxPartitionBytes")
     spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
     try:
-        read = read_archive(spark, path, TRANSACTIONS_SCHEMA)
+        read = read_coded(spark, path, TRANSACTIONS_SCHEMA)
         assert read.rdd.getNumPartitions() > 4
         assert sorted(map(repr, read.collect())) == sorted(map(repr, delivered.collect()))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", size)
     with pytest.raises(ValueError):
-        read_archive(spark, write_archive(delivered.drop("region"), f"{tmp_dir}/less"), TRANSACTIONS_SCHEMA)
+        read_coded(spark, write_archive(delivered.drop("region"), f"{tmp_dir}/less"), TRANSACTIONS_SCHEMA)
 
 
 def rows_of(table):

@@ -130,3 +130,18 @@ def test_line_total_keeps_every_digit_of_the_price(spark):
         if exact.adjusted() < 25:
             exact = exact.quantize(cent, ROUND_HALF_UP)
         assert r.total_amount == float(exact), r
+
+
+def test_averages_of_very_large_totals(spark):
+    kept = spark.createDataFrame([("N", 1e18), ("N", 3e18), ("S", 0.01), ("S", 0.02)], "region string, total_amount double")
+    kept = kept.withColumn("transaction_id", F.lit(1))
+    got = {r.region: (r.avg_transaction_value, r.total_sales) for r in reports.avg_by_region(kept).collect()}
+    assert got == {"N": (2e18, 4e18), "S": (0.02, 0.03)}
+
+
+def test_totals_of_fractional_quantities(spark):
+    from ledgerlake.functions.money import fractional_total
+
+    rows = [(2.5, 0.0019999999, 0.0), (1.5, 2e13, 3e13), (3.5, 0.01, 0.04), (-2.5, 0.01, -0.03), (2.0, 1.005, 2.01)]
+    df = spark.createDataFrame(rows, "quantity double, unit_price double, want double")
+    assert all(r.want == r.got for r in df.withColumn("got", fractional_total("quantity", "unit_price")).collect())

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledgerlake.operators import merge
 from ledgerlake.plans import merge_jobs
-from ledgerlake.plans.io_jobs import read_lossless_csv, write_lossless_csv
+from ledgerlake.sources.archive import read_coded, write_coded
 from ledgerlake.sources.sinks import audit, publish, read_table, write_table
 
 DETAIL = "id long, name string, amount double"
@@ -37,7 +37,7 @@ def test_lossless_csv(spark, tmp_dir):
     # Made-up text with line breaks, quotes, padding, empty strings and nulls.
     rows = [(1, "x\ny", 1.25), (2, "", None), (3, None, 2.0), (4, '  "q" , ', -0.1)]
     df = spark.createDataFrame(rows, DETAIL)
-    back = read_lossless_csv(spark, write_lossless_csv(df, f"{tmp_dir}/l"), DETAIL)
+    back = read_coded(spark, write_coded(df, f"{tmp_dir}/l"), DETAIL)
     assert sorted(back.collect(), key=lambda r: r["id"]) == sorted(df.collect(), key=lambda r: r["id"])
 
 
