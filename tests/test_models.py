@@ -7,10 +7,10 @@ import os
 import pandas as pd
 from pyspark.sql import functions as F
 
-from ledgerlake.operators import models
+from ledgerlake.operators import models, recommend
 from ledgerlake.plans import model_jobs
 from ledgerlake.plans.clean_jobs import clean
-from ledgerlake.plans.tables import shoppers
+from ledgerlake.plans.tables import products, shoppers
 
 
 def test_churn_held_out_auc(spark, data_dir):
@@ -27,12 +27,66 @@ def test_churn_held_out_auc(spark, data_dir):
 def test_forecast_beats_seasonal_naive(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.01")
     forecast = model_jobs.demand_forecast_job(spark, folder)
-    err = model_jobs.forecast_error(spark, folder, forecast).first()
+    err = model_jobs.forecast_error_job(spark, folder).first()
     assert err["wape"] <= 1.1 * err["naive_wape"]
     assert forecast.where(F.col("forecast") < 0).count() == 0
     assert forecast.select("sale_date").distinct().count() == 31
 
 
+def test_forecast_errors_on_known_days(spark, tmp_dir):
+    # Made-up revenue: the week before is 10 a day, the two days compared are 20 and 0.
+    days = [("a", f"2025-09-{d}", 10.0) for d in range(24, 31)] + [("a", "2025-10-01", 20.0), ("a", "2025-10-02", 0.0)]
+    daily = spark.createDataFrame(days, "category string, d string, revenue double").selectExpr(
+        "category", "cast(d as date) as sale_date", "revenue"
+    )
+    forecast = daily.where("sale_date = date'2025-10-01'").select("category", "sale_date", F.lit(15.0).alias("forecast"))
+    row = models.forecast_errors(daily, forecast, "2025-10-01", "2025-10-02").first()
+    assert (row.wape, row.naive_wape) == (0.25, 1.0)
+    none = daily.withColumn("revenue", F.lit(0.0))
+    assert models.forecast_errors(none, forecast, "2025-10-01", "2025-10-02").first().wape is None
+
+
+def test_churn_metrics(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.01")
+    row = model_jobs.churn_metrics_job(spark, folder).first()
+    labeled = shoppers(spark, folder).where("churned is not null and customer_id != 'C000000000'")
+    n = labeled.count()
+    assert row.train_shoppers + row.test_shoppers == n
+    assert abs(row.test_shoppers - 0.2 * n) <= 3 * (0.16 * n) ** 0.5 + 1
+    assert 0 < row.test_churned < row.test_shoppers and row.auc >= 0.75
+    one_sided = models.shopper_features(clean(spark, folder), shoppers(spark, folder)).where("churned").limit(50)
+    assert models.churn_metrics(one_sided)["auc"] is None
+
+
+def test_recommendations_are_new_and_as_good_as_popularity(spark, data_dir, tmp_dir):
+    folder = os.path.join(data_dir, "sf0.1")
+    listed = model_jobs.recommendations_job(spark, folder, tmp_dir)
+    quality = spark.read.parquet(f"{tmp_dir}/quality").first()
+    assert quality.buyers >= 1000 and quality.share >= 0.9 * quality.popular_share
+    bought = recommend.purchases(clean(spark, folder), products(spark, folder)).where("first_bought < timestamp_ntz'2025-12-01'")
+    assert listed.join(bought, ["customer_id", "product_name"]).count() == 0
+    counts = listed.groupBy("customer_id").agg(F.count_distinct("product_name").alias("n"), F.max("position").alias("last"))
+    assert counts.where("n != 10 or last != 10").count() == 0
+    assert counts.count() == bought.select("customer_id").distinct().count()
+
+
+def test_recommendations_by_popularity_and_taste(spark):
+    # Made-up purchases: two circles of customers, each with its own products; e is bought by all, f by none.
+    rows = [(f"K{i}", p) for i in range(40) for p in (["a", "b"] if i % 2 else ["c", "d"]) + ["e"]]
+    rows = [r for r in rows if r not in {("K1", "b"), ("K2", "d")}]
+    bought = spark.createDataFrame(rows, "customer_id string, product_name string")
+    catalog = spark.createDataFrame([(p,) for p in "fedcba"], "product_name string")
+    items = recommend.fit_items(bought, catalog).cache()
+    lists = lambda weight: {
+        c: [r.product_name for r in sorted(found, key=lambda r: r.position)]
+        for c, found in recommend.recommend(bought, items, weight, k=4).toPandas().groupby("customer_id").apply(
+            lambda g: list(g.itertuples()), include_groups=False).items()
+    }
+    assert lists(0.0)["K1"] == ["c", "b", "d", "f"] and lists(0.0)["K3"] == ["c", "d", "f"]
+    assert lists(1.0)["K1"][0] == "b" and lists(1.0)["K2"][0] == "d"
+    assert recommend.recommend(bought.limit(0), items, 1.0).count() == 0
+
+
 def test_segments_cover_every_customer(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     seg = model_jobs.segments_job(spark, folder, k=4)
