@@ -83,10 +83,12 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` without all but one row of each text, with the columns unchanged."""
-    flagged = flag_possible_repeats(docs, text)
-    rows = flagged.filter("_repeat").withColumn("digest", F.sha2("_text", 256))
-    ids = stable(rows.groupBy("digest", F.col(id_col).alias("id")).agg(F.count("*").alias("copies")))
+    whole = F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row")  # so no column can clash with those added here
+    packed = docs.select(whole, F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    flagged = flag_possible_repeats(packed)
+    rows = flagged.filter("_repeat").select("row", "id", F.sha2("_text", 256).alias("digest"))
+    ids = stable(rows.groupBy("digest", "id").agg(F.count("*").alias("copies")))
     keep = _digest_groups(ids).select("digest", F.col("keep_id").alias("_keep_id"))
-    same = (rows["digest"] == keep["digest"]) & rows[id_col].eqNullSafe(keep["_keep_id"])
+    same = (rows["digest"] == keep["digest"]) & rows["id"].eqNullSafe(keep["_keep_id"])
     kept = rows.join(keep, same, "left_semi").dropDuplicates(["digest"])
-    return flagged.filter(~F.col("_repeat")).select(*docs.columns).unionByName(kept.select(*docs.columns))
+    return flagged.filter(~F.col("_repeat")).select("row.*").unionByName(kept.select("row.*"))

@@ -14,9 +14,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.sampling import lowest_hashes
 from ledgerlake.llm.text import FOLD, STEP, slices, utf8
 
 ORDER = 4
@@ -119,13 +120,17 @@ class ContextTrees:
         return out
 
 
-def learn(labelled: DataFrame, id_col: str = "doc_id", text: str = "text", lang: str = "lang") -> ContextTrees | None:
-    """Context trees from up to DOCUMENTS_PER_LANGUAGE documents of each language, picked by hash of the id."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
+def learn(
+    labelled: DataFrame,
+    id_col: str = "doc_id",
+    text: str = "text",
+    lang: str = "lang",
+    documents: int = DOCUMENTS_PER_LANGUAGE,
+) -> ContextTrees | None:
+    """Context trees from up to ``documents`` documents of each language, picked by hash of the id."""
     rows = labelled.select(F.col(id_col).alias("id"), F.col(lang).alias("lang"), F.col(text).alias("text"))
     rows = rows.filter("lang is not null and length(text) > 0")
-    picked = rows.select("id", "lang").withColumn("n", F.row_number().over(order))
-    picked = picked.filter(F.col("n") <= DOCUMENTS_PER_LANGUAGE).select("id", "lang").distinct()
+    picked = lowest_hashes(rows.select("id", "lang"), documents, by="lang")
 
     def count(table: pa.Table) -> pa.Table:
         found, _ = grams(table.column("text").combine_chunks())

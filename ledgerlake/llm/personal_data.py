@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.sampling import lowest_hashes
 from ledgerlake.llm.text import STEP, slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -219,10 +220,12 @@ class SkipChain:
         return belief / belief.sum(1, keepdims=True)
 
 
-def learn_potentials(docs: DataFrame, id_col: str = "doc_id", text: str = "text") -> SkipChain:
-    """Potentials from the shapes and neighbours of phrases in a bounded sample of texts."""
+def learn_potentials(
+    docs: DataFrame, id_col: str = "doc_id", text: str = "text", documents: int = TRAINING_DOCUMENTS
+) -> SkipChain:
+    """Potentials from the shapes and neighbours of phrases in up to ``documents`` texts with digits or @."""
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).filter(F.col("text").rlike("[0-9@]"))
-    picked = rows.select("id").distinct().orderBy(F.xxhash64("id"), "id").limit(TRAINING_DOCUMENTS)
+    picked = lowest_hashes(rows.select("id"), documents)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found: Counter = Counter()

@@ -17,15 +17,19 @@ from pyspark.sql import functions as F
 
 from ledgerlake.storage import stable
 
-#: Keys drawn for the boundaries; a constant, whatever the table's size.
+#: Keys drawn for the boundaries, about; the same for tables of every size.
 SAMPLE = 8192
 
 
-def splitters(keys: DataFrame, ranges: int, sample: int = SAMPLE) -> list[int]:
-    """``ranges - 1`` boundaries at the quantiles of a size-weighted sample of (key, size, id)."""
+def splitters(keys: DataFrame, ranges: int, total: int, sample: int = SAMPLE) -> list[int]:
+    """``ranges - 1`` boundaries at the quantiles of a size-weighted sample of (key, size, id).
+
+    A row's draw falls below a cut-off with a chance that grows with its size. The cut-off follows
+    from the ``total`` of all sizes, so about ``sample`` keys pass, however many tasks there are.
+    """
     uniform = (F.pmod(F.xxhash64("id", "key", F.lit("draw")), F.lit(1 << 52)) + 1) / F.lit(float((1 << 52) + 1))
-    drawn = keys.select("key", (-F.log(uniform) / F.col("size")).alias("draw")).orderBy("draw").limit(sample)
-    found = sorted(row.key for row in drawn.collect())
+    drawn = keys.select("key", (-F.log(uniform) / F.col("size")).alias("draw"))
+    found = sorted(row.key for row in drawn.filter(F.col("draw") <= sample / total).select("key").collect())
     return [found[i * len(found) // ranges] for i in range(1, ranges)] if found else []
 
 
@@ -42,12 +46,13 @@ def shard_by_bytes(
             F.shiftright(F.xxhash64(body), 2).alias("key"),
         )
     )
-    bounds = F.array(*[F.lit(b).cast("long") for b in splitters(keys, ranges)]).cast("array<bigint>")
+    total, rows_total = keys.agg(F.coalesce(F.sum("size"), F.lit(1)), F.count("*") + 1).first()
+    bounds = F.array(*[F.lit(b).cast("long") for b in splitters(keys, ranges, total)]).cast("array<bigint>")
     rows = keys.withColumn("range", F.size(F.filter(bounds, lambda b: b <= F.col("key"))))
-    sizes = rows.groupBy("range").agg(F.sum("size").alias("bytes"))
-    total = keys.agg(F.sum("size")).first()[0] or 1
-    # An overfull range is subdivided until each part is near the intended size of a range.
-    parts = sizes.select("range", F.ceil(F.col("bytes") / F.lit(2 * total / ranges)).alias("parts"))
+    sizes = rows.groupBy("range").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))
+    # A range with too many bytes or rows is subdivided until each part is near the intended size of a range.
+    share = F.greatest(F.col("bytes") / F.lit(float(total)), F.col("n") / F.lit(float(rows_total)))
+    parts = sizes.select("range", F.ceil(share * ranges / 2).alias("parts"))
     rows = rows.join(F.broadcast(parts), "range").withColumn("part", F.pmod(F.xxhash64("id"), F.col("parts")))
 
     cells = rows.groupBy("range", "part").agg(F.sum("size").alias("bytes"), F.count("*").alias("n"))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlake.llm.sampling import lowest_hashes
 from ledgerlake.llm.text import BYTES, STEP, slices, utf8, words
 
 #: Labelled documents that a chain is fitted on, at most; picked by hash of their id.
@@ -95,11 +96,18 @@ def fit_chain(row, word, shape, labels: np.ndarray, fold: np.ndarray) -> list[tu
     return models
 
 
-def learn_chain(docs: DataFrame, labels: DataFrame, names: list[str], id_col: str = "doc_id", text: str = "text"):
-    """Models for the label columns ``names`` in that order, fitted in one task on a bounded sample."""
-    known = labels.select(F.col(id_col).alias("id"), *names).dropna().orderBy(F.xxhash64("id"), "id")
+def learn_chain(
+    docs: DataFrame,
+    labels: DataFrame,
+    names: list[str],
+    id_col: str = "doc_id",
+    text: str = "text",
+    documents: int = TRAINING_DOCUMENTS,
+):
+    """Models for the label columns ``names`` in that order, fitted in one task on up to ``documents`` texts."""
+    known = lowest_hashes(labels.select(F.col(id_col).alias("id"), *names).dropna(), documents)
     sample = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text")).join(
-        F.broadcast(known.limit(TRAINING_DOCUMENTS)), "id"
+        F.broadcast(known), "id"
     )
 
     def fit(table: pa.Table) -> pa.Table:
