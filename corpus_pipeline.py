@@ -27,9 +27,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     trees = learn(docs)
     if trees is None:
         return docs.filter(F.col("text").rlike(r"\p{L}"))
-    found = docs.withColumn("_found", language_of(F.col("text"), trees)["lang"])
-    found = found.filter(F.col("_found") != UNKNOWN).withColumn("lang", F.coalesce("lang", "_found"))
-    return found.select(*docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), language_of(F.col("text"), trees)["lang"].alias("found"))
+    rows = rows.filter(F.col("found") != UNKNOWN)
+    return rows.select(
+        *[F.coalesce("row.lang", "found").alias(c) if c == "lang" else F.col(f"row.`{c}`") for c in docs.columns]
+    )
 
 
 def keep_one_of_equal(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +49,9 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces addresses and numbers of persons by the name of their kind."""
     masked = docs.withColumn("text", redact(F.col("text"), learn_potentials(docs)))
-    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
+    if "n_chars" not in docs.columns:
+        return masked
+    return masked.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
