@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 from ledgerlake.operators import analytics, approx, enrich, quality
 from ledgerlake.functions.keys import customer_key
 from ledgerlake.operators.clean import clean_sales
+from ledgerlake.operators.features import monthly_features
 from ledgerlake.operators.joins import hot_keys
+from ledgerlake.operators.product_names import resolve_names
 from ledgerlake.operators.refunds import refund_purchases
 from ledgerlake.plans.tables import products, shoppers, transactions
 from ledgerlake.schema import CLEAN_COLUMNS, GUEST_CUSTOMER
@@ -128,6 +130,14 @@ def refund_purchase_job(spark, folder):
     return refund_purchases(clean(spark, folder))
 
 
+def monthly_features_job(spark, folder):
+    return monthly_features(clean(spark, folder))
+
+
+def product_names_job(spark, folder):
+    return resolve_names(transactions(spark, folder), products(spark, folder))
+
+
 def new_vs_returning_job(spark, folder):
     return analytics.new_vs_returning(clean(spark, folder))
 
@@ -388,6 +398,28 @@ LEFT JOIN (SELECT * FROM c WHERE quantity > 0 AND {_SHOPPERS_ONLY}) p
 QUALIFY row_number() OVER (PARTITION BY r.transaction_id ORDER BY p.sold_at DESC NULLS LAST, p.transaction_id DESC) = 1
 """
 
+MONTHLY_FEATURES_SQL = f"""
+WITH months AS (SELECT CAST(m AS DATE) AS snapshot_month, m + INTERVAL 1 MONTH AS cutoff
+                FROM range(TIMESTAMP '2025-01-01', TIMESTAMP '2026-01-01', INTERVAL 1 MONTH) r(m)),
+seen AS (SELECT *, sold_at >= cutoff - INTERVAL 90 DAY AS recent FROM months
+         JOIN (SELECT * FROM ({CLEAN_SQL}) WHERE {_SHOPPERS_ONLY}) ON loaded_at < cutoff AND sold_at < cutoff)
+SELECT snapshot_month, customer_id, count(*) AS sales_total, count(*) FILTER (WHERE recent) AS sales_90d,
+       coalesce(CAST(sum(CAST(total_amount AS DECIMAL(20,2))) FILTER (WHERE recent) AS DOUBLE), 0) AS revenue_90d,
+       count(DISTINCT category) FILTER (WHERE recent) AS categories_90d,
+       CAST(floor((epoch_us(any_value(cutoff)) - epoch_us(max(sold_at))) / 86400000000) AS INTEGER) AS days_since_last
+FROM seen GROUP BY 1, 2
+"""
+
+PRODUCT_NAMES_SQL = r"""
+WITH keyed AS (SELECT product_name, count(*) AS row_count, trim(regexp_replace(lower(product_name), ' +', ' ', 'g')) AS name
+               FROM transactions WHERE product_name IS NOT NULL GROUP BY product_name),
+catalog AS (SELECT product_name AS catalog_name, trim(regexp_replace(lower(product_name), ' +', ' ', 'g')) AS start FROM products)
+SELECT product_name, row_count, catalog_name
+FROM keyed LEFT JOIN catalog ON start <> '' AND starts_with(name, start)
+                            AND NOT regexp_matches(substr(name, length(start) + 1, 1), '[\p{L}\p{Nd}]')
+QUALIFY row_number() OVER (PARTITION BY product_name ORDER BY length(start) DESC NULLS LAST, catalog_name) = 1
+"""
+
 NEW_VS_RETURNING_SQL = f"""
 WITH c AS (SELECT *, CAST(date_trunc('month', sold_at) AS DATE) AS m FROM ({CLEAN_SQL})),
      f AS (SELECT customer_id, min(m) AS fm FROM c WHERE {_SHOPPERS_ONLY} GROUP BY 1)
