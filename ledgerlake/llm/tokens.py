@@ -15,7 +15,7 @@ SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 #: A word of Latin letters, perhaps followed by full stops and commas: two tokens of the split rule.
 PLAIN = re.compile(r"([a-zA-ZÀ-ÖØ-öø-ÿ]+)([.,]*)")
 #: A full stop or comma that continues a run of marks, which is one token.
-MARK_RUN = re.compile(r"[^\w\s][.,]")
+MARK_RUN = re.compile(r"[^0-9A-Za-zÀ-ÖØ-öø-ÿ ][.,]")
 #: Distinct words remembered per process before starting afresh.
 REMEMBERED = 400_000
 

@@ -11,7 +11,7 @@ import pytest
 
 from ledgerlake.llm import exact_dedup, interpolated_lm, jaccard_join, language_id, packing, personal_data
 from ledgerlake.llm import sharding, topk_search, toxicity, unigram_pieces
-from ledgerlake.llm.tokens import read_vocabulary
+from ledgerlake.llm.tokens import encoder, read_vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string"
 WORDS = "river stone amber wolf under the bright old moon sings to quiet hills and pale birds".split()
@@ -108,6 +108,19 @@ def test_packing_places_every_token_once(docs, empty):
     assert packing.pack(empty, vocabulary, 1).count() == 0
 
 
+def test_words_are_encoded_as_the_tokenizer_does():
+    from tokenizers import Tokenizer
+
+    vocabulary = read_vocabulary()
+    plain, known = Tokenizer.from_str(vocabulary), encoder(vocabulary)
+    draw = random.Random(17)
+    odd = "_.,  \n\t\x1f\x85\xa0'-0²ªµßÀé×"
+    texts = ["snake_, case", "a_. b", "x\x1f, y", "don't, it's."]
+    texts += ["".join(draw.choice(odd + "abT") for _ in range(draw.randrange(1, 12))) for _ in range(3000)]
+    wrong = [t for t in texts if known.encode(t) != np.array(plain.encode(t, add_special_tokens=False).ids, "<u4").tobytes()]
+    assert not wrong, wrong[:5]
+
+
 def test_round_robin_follows_the_shares():
     lengths = {"a": [(i, 10) for i in range(300)], "b": [(300 + i, 30) for i in range(100)]}
     order = packing.serve(lengths, {"a": 75.0, "b": 25.0}, {"a": 0.0, "b": 0.0})
