@@ -92,7 +92,8 @@ def recommend(bought: DataFrame, items: DataFrame, weight: float, k: int = 10) -
 
 def hit_share(listed: DataFrame, later: DataFrame) -> DataFrame:
     """One row: customers in ``later``, and the share of them with a later purchase on their list."""
-    hits = later.join(listed.select("customer_id", "product_name", F.lit(1).alias("hit")), ["customer_id", "product_name"], "left")
+    on_list = listed.select("customer_id", "product_name", F.lit(1).alias("hit"))
+    hits = later.join(on_list, ["customer_id", "product_name"], "left")
     each = hits.groupBy("customer_id").agg(F.count("hit").alias("hits"))
     return each.agg(F.count("*").alias("buyers"), F.avg((F.col("hits") > 0).cast("double")).alias("share"))
 
