@@ -15,11 +15,11 @@ ends with an end token, which also stands before its first word; null text is em
 from __future__ import annotations
 
 import math
-import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -48,14 +48,15 @@ def inflate(packed: bytes, kind) -> np.ndarray:
 
 def encode_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per block: its documents, its distinct words, and its texts as indices of those."""
-    for batch in slices(batches, "text", 8 * STEP):
+    first = TaskContext.get().partitionId() << 32  # so that no two blocks share a number
+    for number, batch in enumerate(slices(batches, "text", 8 * STEP), first):
         hashes, ends = words(batch.column("text"))
         token = np.insert(hashes, ends[1:], END)
         distinct, index = np.unique(token, return_inverse=True)
         learn = batch.column("learn").to_numpy(zero_copy_only=False)
         sizes = np.diff(ends) + 1
         yield pa.RecordBatch.from_arrays(
-            [pa.array([int.from_bytes(os.urandom(7), "little")]), pa.array([batch.column("id").to_pylist()], pa.list_(pa.int64())),
+            [pa.array([number], pa.int64()), pa.array([batch.column("id").to_pylist()], pa.list_(pa.int64())),
              *[pa.array([x], pa.binary()) for x in (deflate(sizes), deflate(learn.astype(np.uint8)), deflate(distinct),
                                                     deflate(index.astype(np.int32)))],
              pa.array([int(sizes[learn].sum())]), pa.array([len(token)])],
