@@ -33,11 +33,12 @@ from ledgerlake.storage import stable
 
 #: Sets of a cluster that one task compares with each other.
 BLOCK = 2048
+#: Sets with the same signature that are paired with each other.
+GROUP = 8
 #: Signatures that one task groups (16 bytes each, several times over while they are sorted).
 BUCKET_SIGNATURES = 1_000_000
 #: Largest number of candidate documents whose ids are broadcast (24 bytes each).
 BROADCAST_ROWS = 1_000_000
-NONE = np.zeros(0, np.uint64)
 TALLY = ["bucket", "signatures", "slots", "known", "counts"]
 
 
@@ -94,15 +95,6 @@ class PartEnum:
         return out
 
 
-def stars(signature: np.ndarray, key: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(order, first, centre): rows sorted by signature, whether each is its group's first, and that one's key."""
-    order = np.lexsort((key, signature))
-    signature, key = signature[order], key[order]
-    first = np.ones(len(order), bool)
-    first[1:] = signature[1:] != signature[:-1]
-    return order, first, key[np.flatnonzero(first)][np.cumsum(first) - 1] if len(key) else key
-
-
 def dealt(signature: np.ndarray, buckets: int, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
     """(buckets in use, each column's values in them as bytes), with signatures dealt out by remainder."""
     bucket = (signature % np.uint64(buckets)).astype(np.int64)
@@ -171,38 +163,59 @@ def possible_sets(docs: DataFrame, size: int, percent: int, buckets: int) -> Dat
 
 
 def candidate_links(docs: DataFrame, size: int, percent: int, buckets: int) -> DataFrame:
-    """Links (a, b) between set keys such that similar sets are connected, perhaps through others."""
+    """Links (a, b) between set keys such that similar sets are connected, perhaps through others.
+
+    Two sets are linked if they share as many signatures as similar sets do. Only signatures of at
+    most GROUP sets are counted pair by pair. A set's common signatures, those of more sets, might
+    all be shared with any partner, so they reduce the number that it still needs. Sets that need
+    no others are linked with one other set for each of their common signatures.
+    """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme = PartEnum(percent)
         for batch in slices(batches, "text"):
             found = {set_key(s): s for s in sets_of(batch.column("text"), size) if len(s)}
-            signed = [np.concatenate([NONE, *[x for x, _ in scheme.signatures(s)]]) for s in found.values()]
-            if not sum(map(len, signed)):
+            signed = [(x, key + i, need) for key, s in found.items() for i, (x, need) in enumerate(scheme.signatures(s))]
+            if not signed:
                 continue
-            signature = np.concatenate(signed)
-            key = np.repeat(np.array(list(found), np.int64), [len(s) for s in signed])
-            order, first, centre = stars(signature, key)
-            signature, key = signature[order], key[order]
-            # Of sets here that share a signature one goes on with it; the others are tied to that
-            # one by a signature of its own, so a common signature never gathers many rows.
-            tied = np.unique(np.stack([centre[~first], key[~first]], 1), axis=0)
-            tied = np.concatenate([tied, np.repeat(np.unique(tied[:, :1]), 2).reshape(-1, 2)])
-            signature = np.concatenate([signature[first], mix(tied[:, 0].astype(np.uint64) ^ np.uint64(BASE))])
-            key = np.concatenate([key[first], tied[:, 1]])
-            some, parts = dealt(signature, buckets, signature, key)
-            yield pa.RecordBatch.from_arrays([some, *parts], ["bucket", "signatures", "sets"])
-
-    def link(table: pa.Table) -> pa.Table:
-        signature = np.frombuffer(b"".join(table.column("signatures").to_pylist()), np.uint64)
-        key = np.frombuffer(b"".join(table.column("sets").to_pylist()), np.int64)
-        order, first, centre = stars(signature, key)
-        pairs = np.unique(np.stack([centre, key[order]], 1)[~first], axis=0)
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-        return pa.table({"a": pairs[:, 0], "b": pairs[:, 1]})
-
-    signed = docs.select("text").mapInArrow(sign, "bucket int, signatures binary, sets binary")
-    return signed.groupBy("bucket").applyInArrow(link, "a long, b long")
+            signature, counts = np.concatenate([x[0] for x in signed]), [len(x[0]) for x in signed]
+            slot, need = np.array([x[1] for x in signed], np.int64), np.array([x[2] for x in signed], np.int32)
+            some, parts = dealt(signature, buckets, signature, np.repeat(slot, counts), np.repeat(need, counts))
+            yield pa.RecordBatch.from_arrays([some, *parts], ["bucket", "signatures", "slots", "needs"])
+
+    def pair(table: pa.Table) -> pa.Table:
+        """Pairs of slots that share a signature; for a common signature, its slots, with it as b and no need_b."""
+        read = lambda name, kind: np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
+        signature, slot, need = read("signatures", np.int64), read("slots", np.int64), read("needs", np.int32)
+        order = np.lexsort((slot, signature))
+        signature, slot, need = signature[order], slot[order], need[order]
+        _, group, count = np.unique(signature, return_inverse=True, return_counts=True)
+        common = count[group] > GROUP
+        found = [(slot[common], signature[common], need[common], np.zeros(common.sum(), np.int32))]
+        signature, slot, need = signature[~common], slot[~common], need[~common]
+        for step in range(1, GROUP):
+            one = np.flatnonzero((signature[step:] == signature[:-step]) & (slot[step:] != slot[:-step]))
+            found.append((slot[one], slot[one + step], need[one], need[one + step]))
+        return pa.table(dict(zip(["a", "b", "need_a", "need_b"], map(np.concatenate, zip(*found)))))
+
+    signed = docs.select("text").mapInArrow(sign, "bucket int, signatures binary, slots binary, needs binary")
+    shared = signed.groupBy("bucket").applyInArrow(pair, "a long, b long, need_a int, need_b int")
+    common = shared.filter("need_b = 0").select(F.col("a").alias("slot"), F.col("b").alias("signature"), F.col("need_a").alias("need"))
+    lowered = stable(common.groupBy("slot").agg((F.first("need") - F.count("*")).alias("need")))
+    few = lowered.count() <= BROADCAST_ROWS
+    lowered = F.broadcast(lowered) if few else lowered
+
+    pairs = shared.filter("need_b > 0").groupBy("a", "b").agg(
+        F.count("*").alias("n"), F.first("need_a").alias("need_a"), F.first("need_b").alias("need_b")
+    )
+    for end in ("a", "b"):
+        pairs = pairs.join(lowered.select(F.col("slot").alias(end), F.col("need").alias(f"less_{end}")), end, "left")
+        pairs = pairs.filter(F.col("n") >= F.coalesce(f"less_{end}", f"need_{end}"))
+    free = common.join(lowered.filter("need <= 0").select("slot"), "slot", "left_semi")
+    centres = free.groupBy("signature").agg(F.min("slot").alias("a"))
+    stars = free.join(centres, "signature").select("a", F.col("slot").alias("b"))
+    key = lambda c: F.col(c).bitwiseAND(F.lit(-2)).alias(c)
+    return pairs.select("a", "b").unionByName(stars).select(key("a"), key("b")).filter("a != b").distinct()
 
 
 def joining_links(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:

@@ -11,6 +11,7 @@ import pytest
 
 from ledgerlake.llm import exact_dedup, interpolated_lm, jaccard_join, language_id, packing, personal_data
 from ledgerlake.llm import sharding, topk_search, toxicity, unigram_pieces
+from ledgerlake.llm.components import components
 from ledgerlake.llm.tokens import encoder, read_vocabulary
 
 SCHEMA = "doc_id long, text string, lang string, source string, id string"
@@ -246,3 +247,15 @@ def test_search_finds_the_best_by_brute_force(spark):
         best = sorted((-int(points[q] @ p), i) for i, p in enumerate(points) if i != q)[:7]
         assert [found[q, k + 1] for k in range(7)] == [(-s, i) for s, i in best]
     assert len(found) == 14 * 7
+
+
+def test_texts_that_share_half_their_words_are_no_candidates(spark):
+    # Made-up texts: each shares one passage with the text before and another with the one after.
+    passage = lambda n: " ".join(f"w{n}x{i}" for i in range(60))
+    texts = [passage(n) + " " + passage(n + 1) for n in range(150)]
+    near = [text + " end" for text in texts[:20]]  # near copies, so 20 links are due
+    docs = spark.createDataFrame([(t,) for t in texts + near], "text string")
+    assert 20 <= jaccard_join.candidate_links(docs, 5, 80, 3).count() <= 25
+    many = [passage(0) + f" end{n}" for n in range(3 * jaccard_join.GROUP)]  # signatures that many sets have
+    links = jaccard_join.candidate_links(spark.createDataFrame([(t,) for t in many], "text string"), 5, 80, 3)
+    assert components(links).select("root").distinct().count() == 1 and components(links).count() == len(many)
