@@ -82,3 +82,16 @@ def test_scan_reads_only_needed_columns(spark, data_dir):
     assert "sold_at" not in scan and "loaded_at" not in scan and "region" not in scan
     lookup = _plan(sales_jobs.category_lookup_job(spark, folder, "Computing"))
     assert "PushedFilters: [IsNotNull(category), EqualTo(category,Computing)" in lookup
+
+
+def test_first_arrivals_use_more_tasks_for_larger_inputs(spark, tmp_dir, monkeypatch):
+    from ledgerlake.operators import clean
+
+    rows = spark.range(4000).selectExpr("id % 1000 AS transaction_id", "id AS loaded_at", "id AS price")
+    rows.write.parquet(f"{tmp_dir}/sales")
+    stored = spark.read.parquet(f"{tmp_dir}/sales")
+    assert clean.spread(stored, "transaction_id") is stored
+    monkeypatch.setattr(clean, "TASK_BYTES", 1000)
+    assert clean.spread(stored, "transaction_id").rdd.getNumPartitions() > 8
+    firsts = clean.first_arrivals(stored)
+    assert firsts.count() == 1000 and firsts.where("price <> transaction_id").isEmpty()
