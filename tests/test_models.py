@@ -108,3 +108,10 @@ def test_anomaly_scores_match_pandas(spark):
     z = (100.0 - spend.mean()) / spend.std()
     assert abs(got[10]["z_score"] - z) < 1e-9 and got[10]["is_anomaly"]
     assert not any(got[d]["is_anomaly"] for d in range(1, 10))
+
+
+def test_segments_are_fitted_on_stored_features(spark, data_dir, monkeypatch):
+    from ledgerlake.plans import model_jobs
+
+    monkeypatch.setattr(model_jobs.models, "kmeans_segments", lambda rfm, k: rfm)
+    assert model_jobs.segments_job(spark, f"{data_dir}/sf0.001").inputFiles() == []  # no pass reads the sales again
