@@ -101,6 +101,27 @@ def test_merge_upsert_delete_replay_and_order(spark, tmp_dir):
     assert 2 not in {r[0] for r in merge_jobs.read_merged(spark, path).collect()}
 
 
+def test_a_merge_joins_only_sales_that_have_events(spark, tmp_dir, monkeypatch):
+    import datetime as dt
+
+    t = dt.datetime(2025, 1, 1, 10)
+    base = spark.createDataFrame(
+        [(i, "C1", "p", "Toys", 1, 10.0, 10.0, dt.date(2025, 1, 1), "Metro", t) for i in (1, 2, 3, None)], CLEAN
+    )
+    # Made-up change events: an update and an insert.
+    events = _events(spark, [(1, 2, "U", "C2", "p", "Toys", 2, 10.0, "2025-01-01", "Metro", t, t),
+                             (2, 9, "I", "C9", "p", "Toys", 1, 10.0, "2025-01-01", "Metro", t, t)])
+    joined, apply_events, results = [], merge.apply_events, []
+    monkeypatch.setattr(merge, "apply_events", lambda s, e, carry: joined.append(s.count()) or apply_events(s, e, carry))
+    for most in (merge_jobs.LISTED_IDS, 1):
+        monkeypatch.setattr(merge_jobs, "LISTED_IDS", most)
+        path = merge_jobs.create_merge_table(base, f"{tmp_dir}/m{most}")
+        merge_jobs.merge_into(spark, path, events)
+        results.append(sorted(str(r) for r in merge_jobs.read_merged(spark, path).collect()))
+    assert joined == [1, 4]
+    assert results[0] == results[1] and len(results[0]) == 5
+
+
 def test_history_versions(spark):
     import datetime as dt
 
