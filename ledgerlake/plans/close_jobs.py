@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.money import as_cents, line_total
@@ -20,20 +20,27 @@ from ledgerlake.plans.merge_jobs import CORRECTIONS_HISTORY_SQL, corrections_his
 from ledgerlake.storage import finished_folders, scratch_path
 
 _AMOUNT = "decimal(38,2)"
+#: What closes need of the history of all sales.
+VERSION_COLUMNS = ["transaction_id", "version", "op", "quantity", "unit_price", "sold_at", "valid_from", "valid_to"]
 
 
 def standing_totals(versions: DataFrame, cutoff: datetime | None) -> DataFrame:
     """Per month of sale, the sales and exact revenue that stand before ``cutoff`` (None: now).
 
     A sale stands as the highest-numbered of its versions known by then, unless that deletes it.
+    That is the version whose successor, if any, became known later, so with ``valid_to`` in the
+    history each close only filters and sums.
     """
+    if "valid_to" not in versions.columns:
+        in_order = Window.partitionBy("transaction_id").orderBy("version")
+        versions = versions.withColumn("valid_to", F.lead("valid_from").over(in_order))
+    stands = F.col("valid_to").isNull()
     if cutoff is not None:
-        versions = versions.where(F.col("valid_from") < F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz"))
-    amount = as_cents(line_total("quantity", "unit_price")).alias("amount")
-    last = versions.groupBy("transaction_id").agg(F.max(F.struct("version", "op", "sold_at", amount)).alias("last"))
-    month = F.trunc(F.col("last.sold_at").cast("date"), "month").alias("sale_month")
-    return last.where("last.op <> 'D'").groupBy(month).agg(
-        F.count("*").alias("transactions"), F.sum("last.amount").alias("revenue")
+        moment = F.lit(cutoff.isoformat(sep=" ")).cast("timestamp_ntz")
+        stands = (F.col("valid_from") < moment) & (stands | (F.col("valid_to") >= moment))
+    month = F.trunc(F.col("sold_at").cast("date"), "month").alias("sale_month")
+    return versions.where(stands & (F.col("op") != "D")).groupBy(month).agg(
+        F.count("*").alias("transactions"), F.sum(as_cents(line_total("quantity", "unit_price"))).alias("revenue")
     )
 
 
@@ -77,7 +84,7 @@ def close(spark: SparkSession, versions: DataFrame, ledger: str, month: date, cu
 def month_end_close_job(spark: SparkSession, folder: str, ledger: str | None = None) -> DataFrame:
     """Close every month of 2025 in turn, then the state after the last correction."""
     ledger, path = ledger or scratch_path(spark, "closes"), scratch_path(spark, "versions")
-    corrections_history_job(spark, folder).write.parquet(path)
+    corrections_history_job(spark, folder).select(*VERSION_COLUMNS).write.parquet(path)
     versions = spark.read.parquet(path)
     months = [date(2025, m, 1) for m in range(1, 13)] + [date(2026, 1, 1)]
     for month, cutoff in zip(months, month_end_cutoffs(2025)):

@@ -61,6 +61,23 @@ def test_a_stopped_close_is_redone(spark, tmp_dir):
     assert ledger_rows(spark, ledger) == {(jan, jan): (1, 20.0)}
 
 
+def test_closes_sum_stored_versions_without_regrouping_sales(spark):
+    rows = [
+        (1, 1, "L", 2, 10.0, at(1, 5), at(3, 5), at(2, 1)),  # corrected before it landed
+        (1, 2, "U", 3, 10.0, at(1, 5), at(2, 1), at(4, 1)),
+        (1, 3, "D", None, None, None, at(4, 1), None),
+        (2, 1, "L", 1, 4.0, at(1, 6), at(1, 6), None),
+    ]
+    versions = spark.createDataFrame(rows, VERSIONS + ", valid_to timestamp_ntz")
+    for history in (versions, versions.drop("valid_to")):
+        standing = {m: close_jobs.standing_totals(history, m and at(m)).first() for m in (2, 3, 4, 5, None)}
+        assert {m: (r.transactions, float(r.revenue)) for m, r in standing.items()} == {
+            2: (1, 4.0), 3: (2, 34.0), 4: (2, 34.0), 5: (1, 4.0), None: (1, 4.0)
+        }
+    plan = close_jobs.standing_totals(versions, at(3))._jdf.queryExecution().executedPlan().toString()
+    assert "transaction_id" not in plan.split("Exchange")[1].split("\n")[0] and plan.count("Exchange") == 1
+
+
 def test_refunds_find_the_latest_earlier_purchase(spark):
     rows = [
         (1, "C1", "Mug", 1, at(1, 1)), (2, "C1", "Mug", 2, at(1, 3)), (3, "C1", "Mug", 1, at(1, 3)),
