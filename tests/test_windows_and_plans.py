@@ -95,3 +95,10 @@ def test_first_arrivals_use_more_tasks_for_larger_inputs(spark, tmp_dir, monkeyp
     assert clean.spread(stored, "transaction_id").rdd.getNumPartitions() > 8
     firsts = clean.first_arrivals(stored)
     assert firsts.count() == 1000 and firsts.where("price <> transaction_id").isEmpty()
+
+
+def test_no_task_sorts_all_rows_that_it_reads(spark, data_dir):
+    from ledgerlake.plans.clean_jobs import clean
+
+    plan = _plan(clean(spark, os.path.join(data_dir, "sf0.001")))
+    assert "Sort" in plan and "Sort" not in plan.split("Exchange")[-1]
