@@ -160,3 +160,20 @@ def test_rebuilding_one_day_twice_changes_nothing_else(spark, tmp_dir):
     # Columns read back: category, transaction_count, total_sales, then the sale_date partition.
     assert by_day[15][1:3] == (2, 25.0)
     assert by_day[14][1:3] == (1, 10.0)
+
+
+def test_history_uses_more_tasks_for_larger_inputs(spark, data_dir, tmp_dir, monkeypatch):
+    from ledgerlake.operators import clean as cleaning
+    from ledgerlake.operators import merge
+    from ledgerlake.plans.clean_jobs import clean
+    from ledgerlake.plans.tables import corrections
+
+    events = corrections(spark, f"{data_dir}/sf0.001")
+    plan = merge.distinct_events(events)._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" not in plan.split("Exchange")[-1]  # no task sorts all that it reads
+    clean(spark, f"{data_dir}/sf0.001").write.parquet(f"{tmp_dir}/clean")
+    stored = spark.read.parquet(f"{tmp_dir}/clean")
+    want = merge.history(stored, events).count()
+    monkeypatch.setattr(cleaning, "TASK_BYTES", 1000)
+    versions = merge.history(stored, events)
+    assert versions.rdd.getNumPartitions() > 8 and versions.count() == want
