@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import micros_between
+from ledgerlake.operators.clean import spread
 from ledgerlake.schema import GUEST_CUSTOMER
 
 _DAY = 86_400_000_000
@@ -36,9 +37,9 @@ def refund_purchases(clean: DataFrame) -> DataFrame:
     purchase = F.when(F.col("quantity") > 0, F.struct("sold_at", "transaction_id"))
     rows = clean.select("transaction_id", "customer_id", "product_name", "quantity", "sold_at", known.alias("known"))
     rows = rows.where(is_refund | ((F.col("quantity") > 0) & F.col("known")))
-    spread = F.when(~F.col("known"), F.col("transaction_id"))
-    found = latest_before(["customer_id", "product_name", spread], "sold_at", purchase)
-    return rows.withColumn("purchase", found).where(is_refund).select(
+    rows = rows.withColumn("alone", F.when(~F.col("known"), F.col("transaction_id")))
+    found = latest_before(["customer_id", "product_name", "alone"], "sold_at", purchase)
+    return spread(rows, "customer_id", "product_name", "alone").withColumn("purchase", found).where(is_refund).select(
         "transaction_id",
         "customer_id",
         "product_name",

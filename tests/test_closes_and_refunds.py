@@ -97,3 +97,15 @@ def test_refund_matching_sorts_once_and_never_joins(spark, data_dir):
 
     plan = refund_purchase_job(spark, f"{data_dir}/sf0.001")._jdf.queryExecution().executedPlan().toString()
     assert "Join" not in plan and plan.count("Window ") == 1
+
+
+def test_refunds_use_more_tasks_for_larger_inputs(spark, data_dir, tmp_dir, monkeypatch):
+    from ledgerlake.operators import clean as cleaning
+    from ledgerlake.plans.clean_jobs import clean
+
+    clean(spark, f"{data_dir}/sf0.001").write.parquet(f"{tmp_dir}/clean")
+    stored = spark.read.parquet(f"{tmp_dir}/clean")
+    want = sorted(refund_purchases(stored).collect(), key=str)
+    monkeypatch.setattr(cleaning, "TASK_BYTES", 1000)
+    found = refund_purchases(stored)
+    assert found.rdd.getNumPartitions() > 8 and sorted(found.collect(), key=str) == want
