@@ -177,3 +177,23 @@ def test_history_uses_more_tasks_for_larger_inputs(spark, data_dir, tmp_dir, mon
     monkeypatch.setattr(cleaning, "TASK_BYTES", 1000)
     versions = merge.history(stored, events)
     assert versions.rdd.getNumPartitions() > 8 and versions.count() == want
+
+
+def test_merge_shuffles_changed_sales_only(spark, data_dir, tmp_dir, monkeypatch):
+    from ledgerlake.plans import merge_jobs
+    from ledgerlake.plans.clean_jobs import clean
+    from ledgerlake.plans.tables import corrections
+
+    events = corrections(spark, f"{data_dir}/sf0.001")
+    table, together = (
+        merge_jobs.create_merge_table(clean(spark, f"{data_dir}/sf0.001"), f"{tmp_dir}/{name}") for name in ("a", "b")
+    )
+    shuffled, deal = [], merge_jobs.rebalanced
+    monkeypatch.setattr(merge_jobs, "rebalanced", lambda df, column: shuffled.append(df.count()) or deal(df, column))
+    merge_jobs.merge_into(spark, table, events)
+    assert shuffled == [events.select("transaction_id").distinct().count()]
+    monkeypatch.setattr(merge_jobs, "FILES", 0)  # now too many files: all rows are put together
+    merge_jobs.merge_into(spark, together, events)
+    assert shuffled[1] > shuffled[0]
+    rows = [sorted(map(str, merge_jobs.read_merged(spark, path).collect())) for path in (table, together)]
+    assert rows[0] == rows[1]
