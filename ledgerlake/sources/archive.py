@@ -8,11 +8,15 @@ empty and the two stay apart. Numbers and timestamps are written in full, to the
 
 from __future__ import annotations
 
+import os
+import shutil
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ledgerlake.storage import list_files
+from ledgerlake.storage import hadoop_fs, list_files, qualified
 
 NULL, EMPTY = r"\N", r"\E"
 #: Characters with their written forms; the backslash comes first in writing and last in reading.
@@ -44,8 +48,35 @@ def write_coded(rows: DataFrame, folder: str) -> str:
 
 
 def write_archive(rows: DataFrame, folder: str) -> str:
-    """As ``write_coded``, but a single file, which one task writes row by row; returns its path."""
-    return f"{folder}/{list_files(rows.sparkSession, write_coded(rows.coalesce(1), folder))[0][0]}"
+    """As ``write_coded``, but a single file; returns its path.
+
+    In a mounted folder, many tasks write the file: once the sizes of all parts are known, each
+    part is copied to its own place in it. Elsewhere one task writes it row by row.
+    """
+    spark = rows.sparkSession
+    if not qualified(spark, folder).startswith("file:"):
+        return f"{folder}/{list_files(spark, write_coded(rows.coalesce(1), folder))[0][0]}"
+    parts = sorted(list_files(spark, write_coded(rows, folder)))
+    mounted = qualified(spark, folder).removeprefix("file:")
+    header = spark.read.text(f"{folder}/{parts[0][0]}", lineSep="\n").first()[0]
+    skip = len(header.encode()) + 1
+    ends = accumulate((size - skip for _, size in parts), initial=skip)
+    whole = f"{mounted}/archive.csv"
+    with open(whole, "wb") as file:
+        file.write(f"{header}\n".encode())
+
+    def place(part: tuple[str, int]) -> None:
+        with open(os.path.join(mounted, part[0]), "rb") as source, open(whole, "r+b") as target:
+            source.seek(skip)
+            target.seek(part[1])
+            shutil.copyfileobj(source, target, 1 << 20)
+
+    places = [(name, start) for (name, _), start in zip(parts, ends)]
+    spark.sparkContext.parallelize(places, len(places)).foreach(place)
+    for name, _ in parts:  # written above
+        fs, path = hadoop_fs(spark, f"{folder}/{name}")
+        fs.delete(path, False)
+    return f"{folder}/archive.csv"
 
 
 def read_coded(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:

@@ -9,9 +9,10 @@ import pytest
 
 from ledgerlake.operators.clean import clean_sales
 from ledgerlake.schema import CLEAN_COLUMNS, TRANSACTIONS_SCHEMA
+from ledgerlake.sources import archive
 from ledgerlake.sources.archive import read_coded, write_archive
 from ledgerlake.sources.loads import load_sales, read_sales
-from ledgerlake.storage import finished_folders
+from ledgerlake.storage import finished_folders, list_files
 
 ODD = [None, "", " ", " padded ", "a,b", 'say "hi"', '"', "\\", "\\N", "\\\\n", "line\nbreak\r\nand\rmore", "\n", "é 😀", "\\b\\E", "'", "#x", " ", "\t"]
 
@@ -46,6 +47,18 @@ def test_archive_keeps_every_value_and_is_read_in_parallel(spark, tmp_dir, deliv
         read_coded(spark, write_archive(delivered.drop("region"), f"{tmp_dir}/less"), TRANSACTIONS_SCHEMA)
 
 
+def test_no_task_writes_the_whole_archive(spark, tmp_dir, delivered, monkeypatch):
+    parts = []
+    write = archive.write_coded
+    monkeypatch.setattr(archive, "write_coded", lambda rows, folder: parts.append(rows.rdd.getNumPartitions()) or write(rows, folder))
+    path = write_archive(delivered.repartition(5), f"{tmp_dir}/archive")
+    assert parts == [5]
+    assert [f"{tmp_dir}/archive/{name}" for name, _ in list_files(spark, f"{tmp_dir}/archive")] == [path]
+    assert sorted(map(repr, read_coded(spark, path, TRANSACTIONS_SCHEMA).collect())) == sorted(map(repr, delivered.collect()))
+    nothing = write_archive(delivered.limit(0), f"{tmp_dir}/nothing")
+    assert read_coded(spark, nothing, TRANSACTIONS_SCHEMA).count() == 0
+
+
 def rows_of(table):
     return sorted(map(repr, table.collect()))
 
