@@ -9,6 +9,7 @@ bounded, is copied to every task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
 import numpy as np
@@ -55,6 +56,22 @@ def recommend(bought: DataFrame, items: DataFrame, weight: float, k: int = 10) -
     Customers are those in ``bought``. Ties go to the name that comes first. Raises ``ValueError``
     for catalogs of more than ``MAX_PRODUCTS``.
     """
+    return recommend_each(bought, items, [weight], k).drop("choice")
+
+
+def best_places(total: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(row, position from 1, column) of each row's ``k`` largest finite values, ties by column."""
+    last = max(total.shape[1] - k, 0)
+    enough = np.partition(total, last, axis=1)[:, last, None]  # each row's k-th largest value
+    row, place = np.nonzero((total >= enough) & np.isfinite(total))
+    order = np.lexsort((place, -total[row, place], row))
+    row, place = row[order], place[order]
+    position = np.arange(len(row)) - np.searchsorted(row, row) + 1
+    return row[position <= k], position[position <= k], place[position <= k]
+
+
+def recommend_each(bought: DataFrame, items: DataFrame, weights: Sequence[float], k: int = 10) -> DataFrame:
+    """As ``recommend`` for several weights at once; ``choice`` is the place of the weight in ``weights``."""
     rows = items.orderBy("place").limit(MAX_PRODUCTS + 1).collect()
     if len(rows) > MAX_PRODUCTS:
         raise ValueError(f"the catalog has more than {MAX_PRODUCTS} products")
@@ -71,23 +88,21 @@ def recommend(bought: DataFrame, items: DataFrame, weight: float, k: int = 10) -
                 taste = np.array([places[own].mean(0) for own in owned])
                 near = taste @ places.T
                 near = (near - near.mean(1, keepdims=True)) / np.maximum(near.std(1, keepdims=True), 1e-9)
-                total = popular + weight * near
-                for row, own in enumerate(owned):
-                    total[row, own] = -np.inf
-                best = np.argsort(-total, axis=1, kind="stable")[:, :k]
-                left = np.isfinite(np.take_along_axis(total, best, 1))
-                count = left.sum(1)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("customer_id").take(pa.array(np.repeat(np.arange(len(owned)), count))),
-                     pa.array(np.concatenate([np.arange(1, n + 1) for n in count]), pa.int32()),
-                     pa.array(names[best[left]], pa.string())],
-                    ["customer_id", "position", "product_name"],
-                )
+                having = np.repeat(np.arange(len(owned)), [len(own) for own in owned]), np.concatenate(owned)
+                for choice, weight in enumerate(weights):
+                    total = popular + weight * near
+                    total[having] = -np.inf
+                    row, position, place = best_places(total, k)
+                    yield pa.RecordBatch.from_arrays(
+                        [part.column("customer_id").take(pa.array(row)), pa.array(position, pa.int32()),
+                         pa.array(names[place], pa.string()), pa.array(np.full(len(row), choice), pa.int32())],
+                        ["customer_id", "position", "product_name", "choice"],
+                    )
 
     # A customer's products are at most the catalog.
     owned = bought.join(F.broadcast(items.select("product_name", "place")), "product_name")
     owned = owned.groupBy("customer_id").agg(F.collect_set("place").alias("owned"))
-    return owned.mapInArrow(score, "customer_id string, position int, product_name string")
+    return owned.mapInArrow(score, "customer_id string, position int, product_name string, choice int")
 
 
 def hit_share(listed: DataFrame, later: DataFrame) -> DataFrame:
@@ -107,7 +122,10 @@ def choose_weight(bought: DataFrame, products: DataFrame, cutoff: str) -> float:
     later = bought.where((F.col("first_bought") >= first) & (F.col("first_bought") < last))
     items = fit_items(past, products).cache()
     try:
-        shares = {w: hit_share(recommend(past, items, w), later).first()["share"] or 0.0 for w in WEIGHTS}
+        # Only later buyers can have a hit, so only they are scored.
+        listed = recommend_each(past.join(later.select("customer_id").distinct(), "customer_id", "left_semi"), items, WEIGHTS)
+        found = listed.join(later, ["customer_id", "product_name"]).groupBy("choice")
+        hits = {r.choice: r.buyers for r in found.agg(F.count_distinct("customer_id").alias("buyers")).collect()}
     finally:
         items.unpersist()
-    return max(WEIGHTS, key=lambda w: (shares[w], -w))
+    return max(WEIGHTS, key=lambda w: (hits.get(WEIGHTS.index(w), 0), -w))

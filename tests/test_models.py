@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -87,6 +88,32 @@ def test_recommendations_by_popularity_and_taste(spark):
     assert recommend.recommend(bought.limit(0), items, 1.0).count() == 0
 
 
+def test_customers_are_scored_once_for_all_weights(spark, monkeypatch):
+    # Made-up purchases in October and November; the weights are compared in one pass over the customers.
+    rows = [(f"K{i}", p, f"2025-{m}-05") for i in range(12) for p, m in (("abc"[i % 3], 10), ("abc"[(i + 1) % 3], 11))]
+    bought = spark.createDataFrame(rows, "customer_id string, product_name string, d string").selectExpr(
+        "customer_id", "product_name", "cast(d as timestamp_ntz) as first_bought"
+    )
+    catalog = spark.createDataFrame([(p,) for p in "abcd"], "product_name string")
+    passes = []
+    score = recommend.recommend_each
+    monkeypatch.setattr(recommend, "recommend_each", lambda *a: passes.append(a[2]) or score(*a))
+    assert recommend.choose_weight(bought, catalog, "2025-12-01") == 0.0  # all weights find everything
+    assert passes == [recommend.WEIGHTS]
+
+
+def test_best_places_are_those_of_a_full_sort():
+    total = np.random.default_rng(1).integers(0, 6, (50, 30)).astype(float)
+    total[total == 0] = -np.inf
+    total[3, 4:] = -np.inf
+    for k in (1, 10, 30, 40):
+        want = []
+        for i, row in enumerate(total):
+            best = [j for j in np.argsort(-row, kind="stable") if np.isfinite(row[j])][:k]
+            want += [(i, n + 1, j) for n, j in enumerate(best)]
+        assert list(zip(*map(np.ndarray.tolist, recommend.best_places(total, k)))) == want
+
+
 def test_segments_cover_every_customer(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     seg = model_jobs.segments_job(spark, folder, k=4)
