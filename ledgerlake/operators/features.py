@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from ledgerlake.functions.keys import micros_between
 from ledgerlake.functions.money import as_cents
+from ledgerlake.operators.clean import spread
 from ledgerlake.schema import GUEST_CUSTOMER
 
 _DAY = 86_400_000_000
+#: Snapshots that see a sale, on average over a year, rounded up.
+COPIES = 7
 
 
 def monthly_features(clean: DataFrame, first: str = "2025-01-01", last: str = "2025-12-01", days: int = 90) -> DataFrame:
@@ -18,7 +21,7 @@ def monthly_features(clean: DataFrame, first: str = "2025-01-01", last: str = "2
     A snapshot sees only sales made and landed before the next month begins, so later deliveries
     never change it. ``sales_90d``, ``revenue_90d`` and ``categories_90d`` cover the ``days`` before
     that. Sales are summed per customer and month of landing before they are copied to the
-    snapshots that see them.
+    snapshots that see them. The more sales there are, the more tasks share the customers.
     """
     known = F.col("customer_id").isNotNull() & (F.col("customer_id") != GUEST_CUSTOMER)
     month_of = lambda moment: F.trunc(moment.cast("date"), "month")
@@ -26,7 +29,7 @@ def monthly_features(clean: DataFrame, first: str = "2025-01-01", last: str = "2
     seen_from = F.greatest(month_of(F.greatest("sold_at", "loaded_at")), F.lit(first).cast("date"))
     recent_to = F.add_months(month_of(F.col("sold_at") + F.expr(f"interval {int(days)} days")), -1)
     summed = (
-        clean.where(known)
+        spread(clean.where(known), "customer_id", copies=COPIES)
         .groupBy("customer_id", "category", seen_from.alias("seen_from"), recent_to.alias("recent_to"))
         .agg(F.count("*").alias("n"), F.sum(as_cents("total_amount")).alias("revenue"), F.max("sold_at").alias("latest"))
         .where(F.col("seen_from") <= F.lit(last).cast("date"))

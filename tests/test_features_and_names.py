@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
+from ledgerlake.operators import clean as cleaning
 from ledgerlake.operators.features import monthly_features
 from ledgerlake.operators.product_names import resolve_names
 
@@ -25,6 +26,21 @@ def test_later_deliveries_change_no_earlier_snapshot(spark):
     assert got[date(2025, 5, 1)] == (3, 0, 0.0, 0, 120)
 
 
+def test_more_sales_are_shared_by_more_tasks(spark, tmp_dir, monkeypatch):
+    moment = "timestamp_ntz'2025-01-05' + make_dt_interval(id % 300)"
+    sales = spark.range(3000).selectExpr(
+        "concat('C', id % 500) as customer_id", "concat('K', id % 7) as category", "id / 4D as total_amount",
+        f"{moment} as sold_at", f"{moment} as loaded_at",
+    )
+    sales.write.parquet(f"{tmp_dir}/sales")
+    sales = spark.read.parquet(f"{tmp_dir}/sales")
+    few = monthly_features(sales).collect()
+    monkeypatch.setattr(cleaning, "TASK_BYTES", 1000)
+    many = monthly_features(sales)
+    assert many.rdd.getNumPartitions() > 8
+    assert sorted(map(tuple, many.collect())) == sorted(map(tuple, few))
+
+
 def test_names_find_their_product(spark):
     catalog = ["Mug", "Mug Blue", "mug  blue", "Café Pot", "", None]
     keyed = {"  MUG ": "Mug", "mug  BLUE - 20% off": "Mug Blue", "Mug Blues": "Mug", "Mugs": None, "Mug2": None,
